@@ -24,7 +24,8 @@ SKIP_BAD_DATE = "bad_date"
 
 _NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed around a value before it is read as a number.
+_EDGE_SPACE = " \t\n\r\f\u000b"
 
 
 def is_missing(raw_value: Column) -> Column:
@@ -33,13 +34,13 @@ def is_missing(raw_value: Column) -> Column:
 
 def parse_value(raw_value: Column) -> Column:
     """Decimal(20,6) value of a numeral, rounded half away from zero; null when not numeric."""
-    text = F.regexp_replace(raw_value, _EDGE_SPACE, "")
+    text = F.trim(raw_value, F.lit(_EDGE_SPACE))
     return F.when(text.rlike(_NUMERAL), text.try_cast(VALUE_TYPE))
 
 
 def parse_date(raw_date: Column) -> Column:
     """Calendar date of a yyyy-MM-dd text; null for anything else (2024-02-30, 2024, 03/01/2024)."""
-    return F.when(raw_date.rlike(_ISO_DATE), F.try_to_date(raw_date, "yyyy-MM-dd"))
+    return F.when(raw_date.rlike(_ISO_DATE), raw_date.try_cast("date"))
 
 
 def skip_reason(raw_value: Column, parsed_value: Column, parsed_date: Column) -> Column:

@@ -225,9 +225,12 @@ class StreamLoader:
         if any(r["step"] == step for r in self._committed()):
             return
         base = self.current_fact()
-        arrivals = first_arrivals(batch).join(self.applied_ids(), "capture_id", "left_anti")
+        # The batch feeds five outputs; keep it for their duration instead of recomputing it.
+        arrivals = first_arrivals(batch).join(self.applied_ids(), "capture_id", "left_anti").persist()
         parsed = ob.parse_elements(ob.flatten_captures(arrivals, keep=("landed_ts",)))
-        elements = ob.loadable(parsed).select(*mg.KEY, "value", "captured_date", "captured_ts", *ARRIVAL_ORDER)
+        elements = (
+            ob.loadable(parsed).select(*mg.KEY, "value", "captured_date", "captured_ts", *ARRIVAL_ORDER).persist()
+        )
         run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         path = self.store.write_fact(mg.merge_observations(base, elements, ARRIVAL_ORDER), step)
         self.store.append_quality_log(quality_rows(arrivals, run_ts), step)
@@ -235,6 +238,8 @@ class StreamLoader:
         self._write(regime_changes(base, elements, self.targets), "regime_changes", step)
         self._write(arrivals.select("capture_id"), "applied", step)
         self.store.commit(step, path, "", "", {"batch_id": batch_id})
+        elements.unpersist()
+        arrivals.unpersist()
 
     def run(self, source: DataFrame, checkpoint: str) -> None:
         """Process everything available now, then stop (restartable from ``checkpoint``)."""
