@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to check them.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return, used to check them.
 
 Each file is named after the job it describes and reads the stored tables
 registered as views under their own names. Percentages are rounded with
