@@ -34,3 +34,8 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 def micros_between(later: Column, earlier: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
+
+
+def utc_instant(text: str) -> Column:
+    """An instant written as 'yyyy-MM-dd HH:mm:ss', read as UTC whatever the session time zone."""
+    return F.lit(f"{text}+00:00").cast("timestamp")

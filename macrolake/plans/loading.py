@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from macrolake.operators import merge as mg
 from macrolake.operators import observations as ob
+from macrolake.functions.timeparts import utc_instant
 from macrolake.schemas import CAPTURE, FACT, QUALITY_LOG_COLUMNS
 from macrolake.session import new_work_dir
 from macrolake.sources.store import StateStore
@@ -231,7 +232,7 @@ def revision_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def as_of_snapshot(spark: SparkSession, folder: str, as_of="2024-07-01 00:00:00") -> DataFrame:
     """The fact table as it stood at an instant: stored rows plus captures taken by then."""
-    captures = read_captures(spark, folder).where(F.col("captured_ts") <= F.lit(as_of).cast("timestamp"))
+    captures = read_captures(spark, folder).where(F.col("captured_ts") <= utc_instant(as_of))
     batch = ob.loadable(ob.parsed_observations(captures))
     return mg.merge_observations(read_fact(spark, folder), batch, ["captured_ts", "capture_id", "position"])
 
