@@ -131,10 +131,28 @@ def _candidates(unique: DataFrame, rule: NearDuplicates) -> DataFrame:
     return pairs.where("a > b").groupBy("a", "b").agg(F.min("cell").alias("cell"))
 
 
+def _maybe_among(docs: DataFrame, ids: DataFrame, bits: int = 1 << 25) -> DataFrame:
+    """The rows whose id is in `ids`, and some others: a bitmap of fixed size spares the shuffle most texts without a pair."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    pages = ids.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("page"))
+    found = pages.agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect()
+    marks = np.zeros((bits // 32768 + 1, 4096), np.uint8)
+    for r in found:
+        marks[r["page"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(marks.ravel())
+
+    @F.arrow_udf("boolean")
+    def marked(places: pa.Array) -> pa.Array:
+        at = places.to_numpy() - 1
+        return pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return docs.where(marked(place))
+
+
 def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, rule: NearDuplicates) -> DataFrame:
     """The pairs whose full shingle sets are similar enough. A cell holds a few hundred texts at most."""
     members = pairs.select(F.col("cell").alias("home"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(members, "doc_id").select("home", "doc_id", "text")
+    texts = _maybe_among(docs.select("doc_id", "text"), members).join(members, "doc_id").select("home", "doc_id", "text")
 
     def check(pairs: pa.Table, texts: pa.Table) -> pa.Table:
         hashes, sets = WordHashes(), defaultdict(list)
