@@ -24,6 +24,8 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 ANY_AT = r"""(?:\G|(?<![^\s@<>()\[\],;:|"']))[^\s@<>()\[\],;:|"']++@[^\s@<>()\[\],;:|"']++"""
+#: Kind, digits, separators, domain, the characters before and after, and the check of the kind.
+FEATURES = 7
 _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}$"
 _CANDIDATE = "array<struct<kind: int, start: bigint, stop: bigint, sure: boolean, f: array<int>>>"
 
@@ -130,7 +132,7 @@ def fit_span_model(docs: DataFrame, precision: float = 0.98, trees: int = 20, de
 
     def table(held: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         part = [(f, y, w) for h, f, n, sure in rows if h == held for y, w in ((1.0, sure), (0.0, n - sure)) if w]
-        return np.array([f for f, _, _ in part], float).reshape(len(part), -1), np.array([y for _, y, _ in part]), np.array([w for *_, w in part], float)
+        return np.array([f for f, _, _ in part], float).reshape(len(part), FEATURES), np.array([y for _, y, _ in part]), np.array([w for *_, w in part], float)
 
     x, y, w = table(False)
     forest = fit_forest(x, y, w, trees=trees, depth=depth, rate=0.3)
@@ -155,9 +157,10 @@ def personal_data_report(docs: DataFrame, model: SpanModel) -> DataFrame:
     found = docs.select("doc_id", candidate_spans(F.col("text")).alias("all"))
     found = found.select("doc_id", F.filter("all", model.chosen).alias("chosen")).withColumn("sure", F.filter("chosen", lambda c: c["sure"]))
     place = lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["stop"].alias("stop"))
+    of_kind = lambda k: F.filter("sure", lambda c: c["kind"] == k)
     return found.select(
         "doc_id",
-        *(F.size(F.filter("sure", lambda c, k=k: c["kind"] == k)).cast("bigint").alias(f"n_{name}") for k, name in enumerate(KINDS)),
+        *(F.size(of_kind(k)).cast("bigint").alias(f"n_{name}") for k, name in enumerate(KINDS)),
         F.sha2(_listed(F.col("sure")), 256).alias("base_sha256"),
         _listed(F.array_sort(F.transform("chosen", place))).alias("spans"),
     )
