@@ -22,10 +22,13 @@ SKIP_MISSING = "missing"
 SKIP_NOT_NUMERIC = "not_numeric"
 SKIP_BAD_DATE = "bad_date"
 
-_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # White space removed around a value before it is read as a number.
-_EDGE_SPACE = " \t\n\r\f\u000b"
+_EDGE_SPACE = "".join(map(chr, (*range(9, 14), *range(28, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+# An exponent beyond any number that text can hold: its value is 0 or doesn't fit, and casting it would be costly.
+_HUGE_EXPONENT = r"[eE][+-]?0*[1-9][0-9]{6,}\z"
+_ZERO = r"^[+-]?[0.]+([eE]|\z)"
 
 
 def is_missing(raw_value: Column) -> Column:
@@ -35,7 +38,9 @@ def is_missing(raw_value: Column) -> Column:
 def parse_value(raw_value: Column) -> Column:
     """Decimal(20,6) value of a numeral, rounded half away from zero; null when not numeric."""
     text = F.trim(raw_value, F.lit(_EDGE_SPACE))
-    return F.when(text.rlike(_NUMERAL), text.try_cast(VALUE_TYPE))
+    zero = text.rlike(_ZERO) | text.rlike("[eE]-")
+    extreme = F.when(zero, F.lit(0).cast(VALUE_TYPE))
+    return F.when(text.rlike(_NUMERAL), F.when(text.rlike(_HUGE_EXPONENT), extreme).otherwise(text.try_cast(VALUE_TYPE)))
 
 
 def parse_date(raw_date: Column) -> Column:

@@ -202,14 +202,14 @@ def cross_series_correlation(changes: DataFrame, target: str, min_common: int =
     joined = others.join(target_moves, "observation_date").select("series_id", F.col("mom_change_pct").alias("_x"), "_y")
     stats = joined.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("common_dates"),
-        F.corr("_x", "_y").alias("_corr"),
-        F.stddev_pop("_x").alias("_sx"),
-        F.stddev_pop("_y").alias("_sy"),
+        F.covar_pop("_x", "_y").alias("_cov"),
+        (F.stddev_pop("_x") * F.stddev_pop("_y")).alias("_spread"),
+        ((F.min("_x") < F.max("_x")) & (F.min("_y") < F.max("_y"))).alias("_varies"),
     )
     return stats.where(F.col("common_dates") >= min_common).select(
         "series_id",
         "common_dates",
-        F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_corr")).alias("correlation"),
+        F.when(F.col("_varies"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide("_cov", "_spread")))).alias("correlation"),
     )
 
 
@@ -365,33 +365,41 @@ def normalized_change_paths(changes: DataFrame, min_points: int = 12) -> DataFra
         "series_id", F.trunc("observation_date", "month").alias("month")
     ).agg(F.avg("mom_change_pct").alias("_x"))
     s = Window.partitionBy("series_id")
-    z = (F.col("_x") - F.avg("_x").over(s)) / F.stddev_pop("_x").over(s)
+    varies = F.min("_x").over(s) < F.max("_x").over(s)
+    z = F.when(varies, F.try_divide(F.col("_x") - F.avg("_x").over(s), F.stddev_pop("_x").over(s)))
     return monthly.select("series_id", "month", z.alias("z"), F.count(F.lit(1)).over(s).alias("_n")).where(
         (F.col("_n") >= min_points) & F.col("z").isNotNull() & ~F.isnan("z")
     ).drop("_n")
 
 
-def series_clustering(changes: DataFrame, k: int | None = None, seed: int = 7) -> DataFrame:
+UNGROUPED = -1
+
+
+def series_clustering(changes: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Group series whose normalized month-over-month change paths move alike (k-means).
 
     Each series becomes a vector of its z-scored monthly changes over the
     common calendar months (absent months count as 0, the series mean); Spark
-    ML's k-means groups the vectors. Series with fewer than 12 changes are
-    left out. ``k`` defaults to about sqrt(series / 2).
+    ML's k-means groups the vectors. Series with fewer than 12 changes or
+    without any variation have no path to compare and form cluster -1.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    paths = normalized_change_paths(changes)
+    paths = normalized_change_paths(changes).persist()
     # One column per calendar month; the month list is bounded by the date span.
     months = [r[0] for r in paths.select("month").distinct().orderBy("month").collect()]
-    if not months:
-        return paths.select("series_id", F.lit(0).alias("cluster"), F.lit(0).alias("cluster_size")).limit(0)
-    wide = paths.groupBy("series_id").pivot("month", months).agg(F.first("z")).na.fill(0.0)
-    cols = [c for c in wide.columns if c != "series_id"]
-    vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(wide)
-    n_series = vectors.count()
-    k = k or max(2, min(n_series, int(round((n_series / 2) ** 0.5))))
-    model = KMeans(k=min(k, n_series), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    assigned = model.transform(vectors).select("series_id", F.col("cluster").cast("int"))
-    return assigned.withColumn("cluster_size", F.count(F.lit(1)).over(Window.partitionBy("cluster")))
+    assigned = paths.select("series_id", F.lit(UNGROUPED).alias("cluster")).limit(0)
+    if months:
+        wide = paths.groupBy("series_id").pivot("month", months).agg(F.first("z")).na.fill(0.0)
+        kinds = wide.drop("series_id").distinct().limit(k).count()  # k-means needs as many different paths as groups
+        if kinds > 1:
+            columns = [c for c in wide.columns if c != "series_id"]
+            vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(wide)
+            model = KMeans(k=kinds, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+            assigned = model.transform(vectors).select("series_id", F.col("cluster").cast("int"))
+        else:
+            assigned = wide.select("series_id", F.lit(0).alias("cluster"))
+    every = changes.select("series_id").distinct().join(assigned, "series_id", "left")
+    named = every.select("series_id", F.coalesce("cluster", F.lit(UNGROUPED)).alias("cluster"))
+    return named.withColumn("cluster_size", F.count(F.lit(1)).over(Window.partitionBy("cluster")))

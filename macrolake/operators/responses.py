@@ -28,24 +28,18 @@ NO_RESPONSE = "no response"
 MALFORMED_BODY = "malformed body"
 
 
-def _trimmed(body: Column) -> Column:
-    return F.regexp_replace(body, r"^\s+|\s+$", "")
-
-
 def decode_bodies(responses: DataFrame) -> DataFrame:
     """Add ``parses``, ``has_observations`` and the declared-schema ``elements`` list.
 
     ``parses`` is true for one well-formed JSON object and nothing after it.
     ``elements`` is null unless the body has an ``observations`` array.
     """
-    body = F.col("body")
-    variant = F.try_parse_json(body)
-    text = _trimmed(body)
-    parses = F.coalesce(
-        body.isNotNull() & variant.isNotNull() & text.startswith("{") & text.endswith("}"), F.lit(False)
-    )
-    as_list = F.try_variant_get(variant, "$.observations", "array<variant>")
-    elements = F.try_variant_get(variant, "$.observations", ELEMENTS_TYPE)
+    # as the only element of a list, since a parser stops after the first object of a plain text
+    variant = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    alone = F.size(F.try_variant_get(variant, "$", "array<variant>")) == 1
+    parses = F.coalesce(alone & F.schema_of_variant(F.try_variant_get(variant, "$[0]", "variant")).startswith("OBJECT"), F.lit(False))
+    as_list = F.try_variant_get(variant, "$[0].observations", "array<variant>")
+    elements = F.try_variant_get(variant, "$[0].observations", ELEMENTS_TYPE)
     return responses.select(
         "*",
         parses.alias("parses"),

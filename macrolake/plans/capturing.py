@@ -97,7 +97,7 @@ class CaptureRun:
 
     def run(self, responses: DataFrame, watchlist: DataFrame) -> None:
         outcomes = rs.response_outcomes(responses, watchlist)
-        capture_json.write_captures(rs.capture_documents(outcomes).select(*DOCUMENT_COLUMNS), self.captures_path)
+        capture_json.add_captures(rs.capture_documents(outcomes).select(*DOCUMENT_COLUMNS), self.captures_path)
         capture_json.write_summaries(rs.run_summaries(outcomes).select(*SUMMARY_COLUMNS), self.summaries_path)
 
     def documents(self, days=None) -> DataFrame:

@@ -13,6 +13,8 @@ committed.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -146,46 +148,57 @@ def run_backfill(
     days_per_step: int | None = None,
     stop_after=None,
     run_ts=None,
+    again: bool = False,
 ) -> StateStore:
     """Apply every capture day in range, in order, committing after each step of days.
 
-    Each step merges its days onto the fact version the previous step
-    committed, writes the result to its own folder, writes its quality-log
-    rows, and only then records a commit marker. Calling again with the same
-    ``state_root`` resumes after the last committed step; output of a step
-    that was interrupted is overwritten, so no day is applied or logged twice.
+    Each step merges its days onto the fact version of the last commit under
+    ``state_root`` (``fact`` if there is none), writes the result to its own
+    folder, writes its quality-log rows, and only then records a commit with
+    the dates it applied and the load's totals. A later call skips dates that are
+    committed, whatever its range or step size, unless ``again`` asks to load
+    and log them once more; output of an interrupted step is overwritten.
     ``stop_after`` ends the run after the step holding that day.
     """
     store = StateStore(spark, state_root)
     run_ts = run_ts or _utc_now()
-    days = capture_days(captures, first_day, last_day)
-    committed = {r["step"]: r for r in store.commits().collect()}
-    base_path = None
+    commits = sorted(store.commits().collect(), key=lambda r: r["step"])
+    done = set() if again else {d for r in commits for d in json.loads(r["info"])["dates"]}
+    base_path, number = commits[-1]["fact_path"] if commits else None, len(commits)
+    days = [d for d in capture_days(captures, first_day, last_day) if str(d) not in done]
     stop_day = dt.date.fromisoformat(str(stop_after)) if stop_after is not None else None
     for step_days in _date_steps(days, days_per_step):
-        step = f"{step_days[0]:%Y%m%d}-{step_days[-1]:%Y%m%d}"
-        if step in committed:
-            base_path = committed[step]["fact_path"]
-            continue
+        if stop_day is not None and step_days[0] > stop_day:
+            break
+        step = step_name(number)
         base = store.read_fact(base_path) if base_path else fact
-        documents = load_documents(captures, step_days[0], step_days[-1])
-        path = store.write_fact(merge_days(base, documents), step)
+        documents = load_documents(captures.where(F.col("captured_date").isin(step_days)))
+        base_path = store.write_fact(merge_days(base, documents), step)
         store.append_quality_log(quality_rows(documents, run_ts), step)
-        store.commit(step, path, str(step_days[0]), str(step_days[-1]), {"days": len(step_days)})
-        base_path = path
+        logged = store.read_quality_log(committed_only=False, batch=step)
+        totals = logged.agg(
+            F.count("*").alias("files_found"),
+            F.coalesce(F.sum("passed_records"), F.lit(0)).alias("rows_loaded"),
+            F.coalesce(F.sum("failed_records"), F.lit(0)).alias("rows_skipped"),
+        ).first().asDict()
+        totals["fact_rows"] = store.read_fact(base_path).count()
+        info = {"dates": [str(d) for d in step_days], **totals}
+        store.commit(step, base_path, str(step_days[0]), str(step_days[-1]), info)
+        number += 1
         if stop_day is not None and step_days[-1] >= stop_day:
             break
-    store.final_fact_path = base_path
     return store
 
 
+def step_name(number: int) -> str:
+    """Name of the commit with this number, in an order that text keeps."""
+    return f"{number:08d}"
+
+
 def backfilled_fact(store: StateStore, initial: DataFrame) -> DataFrame:
     """The fact table after the last committed step (the initial table when none ran)."""
-    path = getattr(store, "final_fact_path", None)
-    if path is None:
-        rows = store.commits().orderBy(F.col("last_date").desc()).limit(1).collect()
-        path = rows[0]["fact_path"] if rows else None
-    return store.read_fact(path) if path else initial
+    last = store.commits().orderBy(F.desc("step")).limit(1).collect()
+    return store.read_fact(last[0]["fact_path"]) if last else initial
 
 
 # ---------------------------------------------------------------------------
@@ -212,10 +225,15 @@ def newest_capture_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return ob.newest_capture_per_day(read_captures(spark, folder))
 
 
-def quality_run_log(spark: SparkSession, folder: str, run_ts=None) -> DataFrame:
-    """Quality-log rows of a full day-by-day load of all captures."""
+def quality_run_log(spark: SparkSession, folder: str, run_ts=None, state_root: str | None = None) -> DataFrame:
+    """Score every document of a day-by-day load of all captures and append the rows to the quality log.
+
+    Returns the whole log as read back; another run under the same ``state_root`` appends its rows again.
+    """
+    store = StateStore(spark, state_root or new_work_dir(spark, "quality_run_log"))
     documents = load_documents(read_captures(spark, folder))
-    return quality_rows(documents, run_ts or _utc_now()).select(*QUALITY_LOG_COLUMNS)
+    store.append_quality_log(quality_rows(documents, run_ts or _utc_now()), uuid.uuid4().hex)
+    return store.read_quality_log(committed_only=False)
 
 
 def upsert_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,9 +266,12 @@ def load_change_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_load(spark: SparkSession, folder: str, day="2024-03-01", state_root: str | None = None) -> DataFrame:
-    """Load one capture day into the stored fact table; returns the new fact table as written."""
+    """Load one capture day onto the last load under ``state_root``; returns the new fact table as written.
+
+    ``load_report`` gives the load's totals. Loading a day once more applies and logs it again.
+    """
     state_root = state_root or new_work_dir(spark, "daily_load")
-    store = run_backfill(spark, read_fact(spark, folder), read_captures(spark, folder), state_root, day, day)
+    store = run_backfill(spark, read_fact(spark, folder), read_captures(spark, folder), state_root, day, day, again=True)
     return backfilled_fact(store, read_fact(spark, folder))
 
 
@@ -274,11 +295,10 @@ def load_restart(spark: SparkSession, folder: str, days_per_step: int = 61, stop
 
 
 def load_report(store: StateStore) -> DataFrame:
-    """Files found, rows loaded, rows skipped per committed load day, from the quality log."""
-    return store.read_quality_log().groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("files_found"),
-        F.sum("passed_records").alias("rows_loaded"),
-        F.sum("failed_records").alias("rows_skipped"),
+    """Files found, rows loaded, rows skipped and fact rows after the load, for each committed step."""
+    totals = "files_found bigint, rows_loaded bigint, rows_skipped bigint, fact_rows bigint"
+    return store.commits().select("step", "first_date", "last_date", F.from_json("info", totals).alias("t")).select(
+        "step", "first_date", "last_date", "t.*"
     )
 
 
@@ -288,7 +308,7 @@ def bad_row_quarantine(spark: SparkSession, folder: str, out_root: str | None =
     rows = ob.quarantined_elements(ob.parsed_observations(read_captures(spark, folder)))
     path = f"{out_root}/quarantine"
     rows.write.mode("overwrite").partitionBy("captured_date").parquet(path)
-    return spark.read.parquet(path).select(
+    return spark.read.schema(rows.schema).parquet(path).select(
         "capture_id", "position", "series_id", F.col("captured_date").cast("date").alias("captured_date"),
         "raw_date", "raw_value", "reason",
     )

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macrolake.plans.loading import read_fact
 from macrolake.session import new_work_dir
+from macrolake.sources.tables import table_path
 from macrolake.streaming import captures as cs
 
-CAPTURES_FILE = "captures.parquet"
-
 
 def _source(spark: SparkSession, folder: str) -> DataFrame:
-    return cs.capture_source(spark, folder, CAPTURES_FILE)
+    """The captures table as a stream. A pattern as path finds one file as well as a folder of part files."""
+    return cs.capture_source(spark, table_path(folder, "captures")[:-1] + "[t]")
 
 
 def _loader(spark: SparkSession, folder: str, root: str | None) -> cs.StreamLoader:
@@ -47,8 +47,8 @@ def recession_signal_stream(spark: SparkSession, folder: str, root: str | None =
 def capture_stream_quality(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quality of each capture scored once, at its first arrival."""
     root = root or new_work_dir(spark, "stream_quality")
-    cs.stream_quality(_source(spark, folder), f"{root}/quality", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/quality")
+    schema = cs.stream_quality(_source(spark, folder), f"{root}/quality", f"{root}/checkpoint")
+    return spark.read.schema(schema).parquet(f"{root}/quality")
 
 
 def hourly_capture_counts_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

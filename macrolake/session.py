@@ -9,7 +9,6 @@ folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,9 +57,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder for one run of a job."""
-    root = ensure_checkpoint_dir(spark)
-    path = f"{root}/macrolake/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a fresh folder, which its first writer creates, under the shared checkpoint folder for one run of a job."""
+    return f"{ensure_checkpoint_dir(spark)}/macrolake/{job}/{uuid.uuid4().hex}"

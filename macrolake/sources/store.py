@@ -65,12 +65,14 @@ class StateStore:
             f"{self.quality_log_path}/batch={batch}"
         )
 
-    def read_quality_log(self, committed_only: bool = True) -> DataFrame:
+    def read_quality_log(self, committed_only: bool = True, batch: str | None = None) -> DataFrame:
         schema = T.StructType([*QUALITY_LOG.fields, T.StructField("batch", T.StringType())])
         try:
             log = self.spark.read.schema(schema).parquet(self.quality_log_path)
         except AnalysisException:
             log = self.spark.createDataFrame([], schema)
+        if batch is not None:
+            log = log.where(F.col("batch") == batch)
         if committed_only:
             steps = self.commits().select(F.col("step").alias("batch"))
             log = log.join(steps, "batch", "left_semi")

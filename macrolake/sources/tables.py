@@ -26,16 +26,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazily read one stored table of the warehouse folder."""
     return spark.read.parquet(table_path(folder, name))
-
-
-class Warehouse:
-    """The tables of one warehouse folder, read on demand."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)

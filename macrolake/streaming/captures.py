@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql import types as T
 
 from macrolake.functions.labels import REGIME_DEFAULT, REGIME_THRESHOLDS, SIGNAL_THRESHOLD
@@ -39,15 +40,12 @@ from macrolake.sources.store import StateStore
 ARRIVAL_ORDER = ["landed_ts", "capture_id", "position"]
 
 
-def capture_source(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of capture documents landing in ``folder`` (optionally only files matching ``file_glob``)."""
+def capture_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of capture documents landing under a path or pattern."""
     reader = spark.readStream.schema(CAPTURE)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def first_arrivals(batch: DataFrame) -> DataFrame:
@@ -269,8 +267,8 @@ ALERT = T.StructType(
 # Built-in stateful streams
 
 
-def stream_quality(source: DataFrame, sink_path: str, checkpoint: str) -> None:
-    """Score each capture at its first arrival; re-delivered copies produce nothing."""
+def stream_quality(source: DataFrame, sink_path: str, checkpoint: str) -> StructType:
+    """Score each capture at its first arrival; re-delivered copies produce nothing. Gives the schema of the sink."""
     first = source.dropDuplicates(["capture_id"])
     scored = ob.with_quality(ob.with_load_counts(first)).select(
         "capture_id",
@@ -292,6 +290,7 @@ def stream_quality(source: DataFrame, sink_path: str, checkpoint: str) -> None:
         .start()
     )
     query.awaitTermination()
+    return scored.schema
 
 
 LATE_ARRIVAL_LIMIT = "30 days"
