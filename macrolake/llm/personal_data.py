@@ -30,14 +30,25 @@ _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}$"
 _CANDIDATE = "array<struct<kind: int, start: bigint, stop: bigint, sure: boolean, f: array<int>>>"
 
 
+def once(value: Column, use) -> Column:
+    """`use(value)`, with the value computed once however often `use` takes it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def running_sums(values: Column, chunk: int = 256) -> Column:
     """Cumulative sums of an array of numbers, in chunks so that long arrays don't take quadratic time."""
     zero = F.array(F.lit(0).cast("bigint"))
     sums = lambda a: F.aggregate(a, zero, lambda s, x: F.concat(s, F.array(F.element_at(s, -1) + x)))
-    last = F.floor(F.size(values) / chunk).cast("int")
-    local = F.transform(F.sequence(F.lit(0), last), lambda i: sums(F.slice(values, i * chunk + 1, F.lit(chunk))))
-    before = sums(F.transform(local, lambda a: F.element_at(a, -1)))
-    return F.flatten(F.zip_with(local, F.slice(before, F.lit(1), last + 1), lambda a, b: F.transform(F.slice(a, 2, chunk), lambda x: x + b)))
+
+    def chunks(all_values: Column) -> Column:
+        last = F.floor(F.size(all_values) / chunk).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: sums(F.slice(all_values, i * chunk + 1, F.lit(chunk))))
+
+    def joined(local: Column) -> Column:
+        before = F.slice(sums(F.transform(local, lambda a: F.element_at(a, -1))), F.lit(1), F.size(local))
+        return F.flatten(F.zip_with(local, before, lambda a, b: F.transform(F.slice(a, 2, chunk), lambda x: x + b)))
+
+    return once(once(values, chunks), joined)
 
 
 def _beside(char: Column) -> Column:
@@ -46,17 +57,17 @@ def _beside(char: Column) -> Column:
 
 
 def _spans(text: Column, pattern: str, kind: str, sure) -> Column:
-    """All matches of a pattern as candidates; `sure` gives the check of a match and its digits."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, m: (F.length(g) + F.length(m)).cast("bigint"))
-    rows = F.arrays_zip(
-        found.alias("m"), running_sums(steps).alias("stop"), gaps.alias("before"), F.slice(gaps, F.lit(2), F.size(found)).alias("after")
-    )
+    """All matches of a pattern as candidates; `sure` checks a match and its digits; null leaves it out."""
+    def rows(found: Column, gaps: Column) -> Column:
+        steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, m: (F.length(g) + F.length(m)).cast("bigint"))
+        after = F.slice(gaps, F.lit(2), F.size(found))
+        return F.arrays_zip(found.alias("m"), running_sums(steps).alias("stop"), F.slice(gaps, F.lit(1), F.size(found)).alias("before"), after.alias("after"))
 
     def candidate(r: Column) -> Column:
-        m, digits = r["m"], F.regexp_replace(r["m"], "[^0-9]", "")
-        checked = F.coalesce(sure(m, digits), F.lit(False))
+        return once(F.regexp_replace(r["m"], "[^0-9]", ""), lambda digits: described(r, r["m"], digits))
+
+    def described(r: Column, m: Column, digits: Column) -> Column:
+        checked = sure(m, digits)
         features = F.array(
             F.lit(KINDS.index(kind)),
             F.least(F.length(digits), F.lit(20)),
@@ -71,7 +82,9 @@ def _spans(text: Column, pattern: str, kind: str, sure) -> Column:
             checked.alias("sure"), features.alias("f"),
         )
 
-    return F.transform(F.slice(rows, F.lit(1), F.size(found)), candidate)
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    zipped = once(matches, lambda found: once(F.split(text, pattern, -1), lambda gaps: rows(found, gaps)))
+    return F.filter(F.transform(zipped, candidate), lambda c: c["sure"].isNotNull())
 
 
 def candidate_spans(text: Column) -> Column:
