@@ -47,6 +47,17 @@ class ItemIndex:
     number: dict[bytes, int]
     bound: np.ndarray
     postings: list[tuple[list[int], list[float], list[float]]]
+    triples: np.ndarray
+
+    def known_triples(self, terms: np.ndarray) -> np.ndarray:
+        """How many of the word triples before each place are in any item. An item that is confirmed has three at least."""
+        count, n = np.zeros(len(terms) + 1, np.int64), len(self.number)
+        if len(terms) > 2:
+            at = np.flatnonzero((terms[:-2] >= 0) & (terms[1:-1] >= 0) & (terms[2:] >= 0))
+            code = (terms[at] * n + terms[at + 1]) * n + terms[at + 2]
+            place = np.minimum(np.searchsorted(self.triples, code), len(self.triples) - 1)
+            count[at[self.triples[place] == code] + 1] = 1
+        return count.cumsum()
 
     def search(self, terms: list[int]) -> Iterator[tuple[int, float]]:
         """Every item that reaches its own least score for these distinct terms."""
@@ -85,11 +96,14 @@ class ItemIndex:
         words = plain_words(text)
         get = self.number.get
         terms = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
+        shared = self.known_triples(terms)
+        if shared[-1] < 3:
+            return []
         most = np.concatenate([[0.0], np.cumsum(np.where(terms >= 0, self.bound[terms], 0.0))])
         starts = np.arange(0, max(1, len(words) - PASSAGE + STRIDE), STRIDE)
         ends = np.minimum(starts + PASSAGE, len(words))
         best: dict[int, tuple[float, float, float]] = {}
-        for k in np.flatnonzero(most[ends] - most[starts] >= min(self.least)):
+        for k in np.flatnonzero((shared[ends] - shared[starts] >= 3) & (most[ends] - most[starts] >= min(self.least))):
             passage = terms[starts[k] : ends[k]]
             for item, score in self.search(np.unique(passage[passage >= 0]).tolist()):
                 if item in best and score <= best[item][0]:
@@ -120,14 +134,15 @@ def build_index(items: list[tuple[int, str]], least_share: float = 0.5) -> ItemI
             lists[number[w]].append((i, impact))
             own += impact
         least.append(least_share * own * min(1.0, (PASSAGE - STRIDE) / len(x)))
-        cut = len(x) - max(1, len(x) // 4)
+        cut = len(x) - max(3, len(x) // 4)
         parts.append((_shingles(x[:cut]), _shingles(x[cut:])))
     postings = []
     for rows in lists:
         impacts = [v for _, v in rows]
         postings.append(([i for i, _ in rows], impacts, [max(impacts[k : k + BLOCK]) for k in range(0, len(impacts), BLOCK)]))
     bound = np.array([max(p[1]) for p in postings])
-    return ItemIndex([i for i, _ in items], parts, [len(x) for x in words], least, number, bound, postings)
+    triples = {(number[a] * len(number) + number[b]) * len(number) + number[c] for x in words for a, b, c in zip(x, x[1:], x[2:])}
+    return ItemIndex([i for i, _ in items], parts, [len(x) for x in words], least, number, bound, postings, np.array(sorted(triples)))
 
 
 def item_indexes(benchmark: DataFrame, least_words: int = 8, block_words: int = 2_000_000) -> Iterator[ItemIndex]:
