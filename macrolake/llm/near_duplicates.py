@@ -5,7 +5,9 @@ documents share long paths. Sorting by path puts every node of a tree side by
 side, the deeper nodes inside the shallower ones, so a document meets the members of a
 small node exhaustively and in a large one those that share most of its path.
 Independent trees repeat this until the recall is reached. Full shingle sets
-confirm each link, and linked documents form groups.
+confirm each link, and linked documents form groups. Nodes that hold more pairs than
+this first pass looks at get a second one, which compares all members of
+different groups: pairs inside a group can't change the result.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +37,8 @@ class NearDuplicates:
 
     Two documents at 80 % share a node of `depth` selected shingles in one tree with chance 0.8 ** depth, so 16 trees
     of depth 3 miss one link in 100,000. `sketch` is the number of minwise bytes that estimate a similarity before
-    texts are fetched; `beside` is how many neighbours in path order a document is compared with, and `links` how many
-    of them it proposes in each tree.
+    texts are fetched; `beside` is how many neighbours in path order a document is compared with at first, and `links` how
+    many of them it proposes in each tree; what they leave out of a node is compared later, in blocks of `block` rows.
     """
 
     width: int = 5
@@ -46,6 +49,11 @@ class NearDuplicates:
     sketch: int = 64
     beside: int = 96
     links: int = 3
+    block: int = 2048
+
+    def alike(self, same: np.ndarray) -> np.ndarray:
+        """Whether pairs with so many equal sketch bytes may be similar enough."""
+        return 100 * same >= (self.percent - 18) * self.sketch
 
     def shingles(self, text: bytes, hashes: WordHashes) -> np.ndarray:
         """Distinct shingle hashes, sorted. A text shorter than a shingle is one shingle; one without words has none."""
@@ -84,14 +92,22 @@ def _fingerprint(shingles: np.ndarray) -> bytes | None:
     return xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
 
 
-def _candidates(unique: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """Pairs worth a check, each with a cell of neighbours in which both texts can be looked at together."""
+def _in_trees(unique: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """One row for each document and tree, with its path there."""
     step = 4 * rule.levels
     tree = F.explode(F.sequence(F.lit(0), F.lit(rule.trees - 1)))
-    rows = unique.select("doc_id", "sketch", "paths", tree.alias("tree")).select(
+    return unique.select("doc_id", "sketch", "paths", tree.alias("tree")).select(
         "tree", F.substring("paths", F.col("tree") * step + 1, F.lit(step)).alias("path"), "doc_id", "sketch"
     )
 
+
+def _candidates(unique: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Pairs worth a check, and nodes of which some pairs are still to be compared.
+
+    A pair (`a`, `b`) comes with a `cell` of neighbours in which both texts can be looked at together; a node with its
+    `tree` and the `start` of the paths in it.
+    """
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), 0
         before = None
@@ -106,53 +122,102 @@ def _candidates(unique: DataFrame, rule: NearDuplicates) -> DataFrame:
             if before:
                 new = len(before[1])
                 node, ids, sketch = (np.concatenate(x) for x in zip(before, (node, ids, sketch)))
-            found = []
+            found = [np.empty((3, 0), np.int64)]
             for back in range(1, min(rule.beside, len(ids) - 1) + 1):
                 at = np.flatnonzero((node[back:] == node[:-back]).all(1)) + back
                 if not len(at):
                     break
                 at = at[at >= new]
-                alike = (sketch[at] == sketch[at - back]).sum(1)
-                ok = 100 * alike >= (rule.percent - 18) * rule.sketch
-                found.append(np.stack([at[ok], at[ok] - back, alike[ok]]))
-            if found:
-                a, b, alike = np.concatenate(found, 1)
-                order = np.lexsort((b, -alike, a))
-                a, b = a[order], b[order]
-                rank = np.arange(len(a)) - np.searchsorted(a, a)
-                a, b = a[rank < rule.links], b[rank < rule.links]
-                cell = (np.int64(part) << 32) + (seen + a - new) // 256
-                yield pa.RecordBatch.from_pydict({"a": np.maximum(ids[a], ids[b]), "b": np.minimum(ids[a], ids[b]), "cell": cell})
+                same = (sketch[at] == sketch[at - back]).sum(1)
+                ok = rule.alike(same)
+                found.append(np.stack([at[ok], at[ok] - back, same[ok]]))
+            a, b, same = np.concatenate(found, 1)
+            order = np.lexsort((b, -same, a))
+            a, b = a[order], b[order]
+            rank = np.arange(len(a)) - np.searchsorted(a, a)
+            far = np.flatnonzero((node[rule.beside + 1 :] == node[: -rule.beside - 1]).all(1)) + rule.beside + 1
+            first = [] if before else [0]  # its node may have begun in the partition before
+            more = np.unique(node[np.concatenate([a[rank >= rule.links], far[far >= new], first]).astype(int)], axis=0)
+            a, b = a[rank < rule.links], b[rank < rule.links]
+            cell = (np.int64(part) << 32) + (seen + a - new) // 256
+            none, blank = [None] * len(more), [None] * len(a)
+            yield pa.RecordBatch.from_pydict({
+                "a": pa.array([*np.maximum(ids[a], ids[b]).tolist(), *none], pa.int64()),
+                "b": pa.array([*np.minimum(ids[a], ids[b]).tolist(), *none], pa.int64()),
+                "cell": pa.array([*cell.tolist(), *none], pa.int64()),
+                "tree": pa.array([*blank, *more[:, 0].tolist()], pa.int32()),
+                "start": pa.array([*blank, *(row.astype(">u4").tobytes() for row in more[:, 1:])], pa.binary()),
+            })
             seen += len(ids) - new
-            before = [x[-rule.beside :] for x in (node, ids, sketch)]
+            before = [x[-rule.beside - 1 :] for x in (node, ids, sketch)]
+
+    near = _in_trees(unique, rule).repartitionByRange("tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
+    found = near.mapInArrow(compare, "a bigint, b bigint, cell bigint, tree int, start binary")
+    return found.groupBy("a", "b", "tree", "start").agg(F.min("cell").alias("cell"))
 
-    near = rows.repartitionByRange("tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
-    pairs = near.mapInArrow(compare, "a bigint, b bigint, cell bigint")
-    return pairs.where("a > b").groupBy("a", "b").agg(F.min("cell").alias("cell"))
 
+def _across_groups(spark: SparkSession, unique: DataFrame, nodes: DataFrame, groups: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """All pairs worth a check between members of different groups in the given nodes.
 
-def _maybe_among(docs: DataFrame, ids: DataFrame, bits: int = 1 << 25) -> DataFrame:
-    """The rows whose id is in `ids`, and some others: a bitmap of fixed size spares the shuffle most texts without a pair."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
-    pages = ids.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("page"))
+    Members outside a node's largest group meet all its members, block by block, so that no task holds a whole node.
+    """
+    rows = _in_trees(unique, rule).withColumn("start", F.substring("path", 1, 4 * rule.depth)).drop("path")
+    members = _maybe_among(rows, nodes, "tree", "start").join(nodes, ["tree", "start"])
+    members = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = stored(spark, members.withColumn("component", F.coalesce("component", "doc_id")), "near-duplicates")
+    sizes = members.groupBy("tree", "start", "component").count().groupBy("tree", "start").agg(
+        F.sum("count").alias("n"), F.max("count").alias("most"), F.max_by("component", F.struct("count", "component")).alias("main")
+    )
+    mixed = members.join(sizes.where("most < n"), ["tree", "start"])
+    blocks = {"few": F.ceil((F.col("n") - F.col("most")) / rule.block), "all": F.ceil(F.col("n") / rule.block)}
+    every = {side: F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)) for side, n in blocks.items()}
+    own = {side: F.pmod(F.xxhash64("doc_id"), n) for side, n in blocks.items()}
+    few = mixed.where("component <> main").withColumn("x", own["few"]).withColumn("y", every["all"]).withColumn("few", F.lit(True))
+    many = mixed.withColumn("x", every["few"]).withColumn("y", own["all"]).withColumn("few", F.lit(False))
+    both = few.union(many).select(F.xxhash64("tree", "start", "x", "y").alias("home"), "few", "doc_id", "component", "sketch")
+
+    def compare(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        def side(few: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            part = rows.filter(pc.equal(rows["few"], few)).sort_by("doc_id")
+            sketch = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint8).reshape(-1, rule.sketch)
+            return part["doc_id"].to_numpy(), part["component"].to_numpy(), sketch
+
+        (ids, group, sketch), (others, their_group, their_sketch) = side(True), side(False)
+        found = [np.empty((2, 0), np.int64)]
+        for i in range(len(ids)):
+            ok = rule.alike((their_sketch == sketch[i]).sum(1)) & (their_group != group[i])
+            at = np.flatnonzero(ok)
+            found.append(np.stack([np.full(len(at), i), at]))
+        i, j = np.concatenate(found, 1)
+        cell = (key[0].as_py() >> 20 << 20) + (i // 256 << 10) + j // 256
+        return pa.table({"a": np.maximum(ids[i], others[j]), "b": np.minimum(ids[i], others[j]), "cell": cell})
+
+    pairs = both.groupBy("home").applyInArrow(compare, "a bigint, b bigint, cell bigint")
+    return pairs.groupBy("a", "b").agg(F.min("cell").alias("cell"))
+
+
+def _maybe_among(rows: DataFrame, wanted: DataFrame, *key: str, bits: int = 1 << 25) -> DataFrame:
+    """The rows whose key is in `wanted`, and some others: a bitmap of fixed size spares the shuffle most of the rest."""
+    place = F.pmod(F.xxhash64(*key), F.lit(bits)) + 1
+    pages = wanted.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("page"))
     found = pages.agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect()
     marks = np.zeros((bits // 32768 + 1, 4096), np.uint8)
     for r in found:
         marks[r["page"] - 1] = np.frombuffer(r["bits"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(marks.ravel())
+    shared = rows.sparkSession.sparkContext.broadcast(marks.ravel())
 
     @F.arrow_udf("boolean")
     def marked(places: pa.Array) -> pa.Array:
         at = places.to_numpy() - 1
         return pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
 
-    return docs.where(marked(place))
+    return rows.where(marked(place))
 
 
 def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, rule: NearDuplicates) -> DataFrame:
     """The pairs whose full shingle sets are similar enough. A cell holds a few hundred texts at most."""
     members = pairs.select(F.col("cell").alias("home"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = _maybe_among(docs.select("doc_id", "text"), members).join(members, "doc_id").select("home", "doc_id", "text")
+    texts = _maybe_among(docs.select("doc_id", "text"), members, "doc_id").join(members, "doc_id").select("home", "doc_id", "text")
 
     def check(pairs: pa.Table, texts: pa.Table) -> pa.Table:
         hashes, sets = WordHashes(), defaultdict(list)
@@ -179,8 +244,13 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, rule: NearDuplic
     unique = signed.where("fingerprint IS NOT NULL AND doc_id IS NOT NULL").groupBy("fingerprint")
     unique = unique.agg(F.min("doc_id").alias("doc_id"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch"))
     unique = stored(spark, unique, "near-duplicates")
-    pairs = stored(spark, _candidates(unique, rule), "near-duplicates")
-    groups = connected_components(spark, _confirmed(spark, docs, pairs, rule))
+    found = stored(spark, _candidates(unique, rule), "near-duplicates")
+    groups = connected_components(spark, _confirmed(spark, docs, found.where("a > b"), rule))
+    nodes = found.where("tree IS NOT NULL").select("tree", "start")
+    pairs = stored(spark, _across_groups(spark, unique, nodes, groups, rule), "near-duplicates")
+    if not pairs.isEmpty():
+        more = _confirmed(spark, docs, pairs, rule)
+        groups = connected_components(spark, groups.toDF("a", "b").union(more))
     classes = unique.select("fingerprint", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     classes = classes.select("fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
     return signed.select("doc_id", F.col("n").alias("n_shingles"), "fingerprint").join(classes, "fingerprint", "left").select(

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 
@@ -202,14 +203,8 @@ def test_mix_takes_its_share_and_keeps_columns(spark, documents, prose, odd):
 # --- near duplicates
 
 
-def test_near_duplicates_equal_all_pairs(spark, documents, prose, odd):
-    texts = []
-    for _ in range(25):
-        base = words(prose(120))
-        for k in range(5):
-            texts.append(" ".join(w if (i * 7 + k) % (9 + 8 * k) else "new" + w for i, w in enumerate(base)))
-    texts += [texts[3], texts[3].upper(), *odd, "word"]
-    rule = near_duplicates.NearDuplicates(width=2)
+def plain_groups(texts):
+    """Shingle sets of two words, and the smallest reachable text of each, from all pairs."""
 
     def shingles(text):
         w = words(ascii_lower(text))
@@ -218,14 +213,39 @@ def test_near_duplicates_equal_all_pairs(spark, documents, prose, odd):
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 80 * len(a | b):
+            if group[i] != group[j] and a and b and 100 * len(a & b) >= 80 * len(a | b):
                 old, new = sorted((group[i], group[j]), reverse=True)
                 group = [new if g == old else g for g in group]
+    return sets, group
+
+
+def test_near_duplicates_equal_all_pairs(spark, documents, prose, odd):
+    texts = []
+    for _ in range(25):
+        base = words(prose(120))
+        for k in range(5):
+            texts.append(" ".join(w if (i * 7 + k) % (9 + 8 * k) else "new" + w for i, w in enumerate(base)))
+    texts += [texts[3], texts[3].upper(), *odd, "word"]
+    sets, group = plain_groups(texts)
+    rule = near_duplicates.NearDuplicates(width=2)
     got = {r.doc_id: r for r in near_duplicates.near_duplicate_groups(spark, documents(texts), rule).collect()}
     assert [got[i].component_id for i in range(len(texts))] == group
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_a_node_larger_than_the_first_pass_loses_no_link(spark, documents, prose):
+    base, draw = words(prose(120)), random.Random(3)
+    texts = []
+    for _ in range(400):  # many are alike enough to a few others only
+        changed = set(draw.sample(range(120), draw.randint(3, 8)))
+        texts.append(" ".join(f"x{draw.random()}" if i in changed else w for i, w in enumerate(base)))
+    _, group = plain_groups(texts)
+    assert 1 < len(set(group)) < 300
+    rule = near_duplicates.NearDuplicates(width=2, beside=4, links=1, block=32)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(spark, documents(texts), rule).collect()}
+    assert [got[i] for i in range(len(texts))] == group
+
+
 def test_one_document_of_each_group_stays(spark, prose):
     text = prose(60)
     rows = [(3, text, "a"), (2, text, "b"), (2, text, "b"), (7, None, "c"), (8, "", "d"), (None, text, "e"), (9, prose(60), "f")]
