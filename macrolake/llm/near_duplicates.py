@@ -18,7 +18,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +48,17 @@ class NearDuplicates:
     sketch: int = 64
     beside: int = 96
     links: int = 3
-    block: int = 2048
+    block: int = 512
 
     def alike(self, same: np.ndarray) -> np.ndarray:
         """Whether pairs with so many equal sketch bytes may be similar enough."""
         return 100 * same >= (self.percent - 18) * self.sketch
 
+    def linked(self, x: np.ndarray, y: np.ndarray) -> bool:
+        """Whether two full shingle sets are similar enough."""
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * both >= self.percent * (len(x) + len(y) - both)
+
     def shingles(self, text: bytes, hashes: WordHashes) -> np.ndarray:
         """Distinct shingle hashes, sorted. A text shorter than a shingle is one shingle; one without words has none."""
         words = hashes.of(text.lower().split())
@@ -156,46 +160,6 @@ def _candidates(unique: DataFrame, rule: NearDuplicates) -> DataFrame:
     return found.groupBy("a", "b", "tree", "start").agg(F.min("cell").alias("cell"))
 
 
-def _across_groups(spark: SparkSession, unique: DataFrame, nodes: DataFrame, groups: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """All pairs worth a check between members of different groups in the given nodes.
-
-    Members outside a node's largest group meet all its members, block by block, so that no task holds a whole node.
-    """
-    rows = _in_trees(unique, rule).withColumn("start", F.substring("path", 1, 4 * rule.depth)).drop("path")
-    members = _maybe_among(rows, nodes, "tree", "start").join(nodes, ["tree", "start"])
-    members = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = stored(spark, members.withColumn("component", F.coalesce("component", "doc_id")), "near-duplicates")
-    sizes = members.groupBy("tree", "start", "component").count().groupBy("tree", "start").agg(
-        F.sum("count").alias("n"), F.max("count").alias("most"), F.max_by("component", F.struct("count", "component")).alias("main")
-    )
-    mixed = members.join(sizes.where("most < n"), ["tree", "start"])
-    blocks = {"few": F.ceil((F.col("n") - F.col("most")) / rule.block), "all": F.ceil(F.col("n") / rule.block)}
-    every = {side: F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)) for side, n in blocks.items()}
-    own = {side: F.pmod(F.xxhash64("doc_id"), n) for side, n in blocks.items()}
-    few = mixed.where("component <> main").withColumn("x", own["few"]).withColumn("y", every["all"]).withColumn("few", F.lit(True))
-    many = mixed.withColumn("x", every["few"]).withColumn("y", own["all"]).withColumn("few", F.lit(False))
-    both = few.union(many).select(F.xxhash64("tree", "start", "x", "y").alias("home"), "few", "doc_id", "component", "sketch")
-
-    def compare(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        def side(few: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            part = rows.filter(pc.equal(rows["few"], few)).sort_by("doc_id")
-            sketch = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint8).reshape(-1, rule.sketch)
-            return part["doc_id"].to_numpy(), part["component"].to_numpy(), sketch
-
-        (ids, group, sketch), (others, their_group, their_sketch) = side(True), side(False)
-        found = [np.empty((2, 0), np.int64)]
-        for i in range(len(ids)):
-            ok = rule.alike((their_sketch == sketch[i]).sum(1)) & (their_group != group[i])
-            at = np.flatnonzero(ok)
-            found.append(np.stack([np.full(len(at), i), at]))
-        i, j = np.concatenate(found, 1)
-        cell = (key[0].as_py() >> 20 << 20) + (i // 256 << 10) + j // 256
-        return pa.table({"a": np.maximum(ids[i], others[j]), "b": np.minimum(ids[i], others[j]), "cell": cell})
-
-    pairs = both.groupBy("home").applyInArrow(compare, "a bigint, b bigint, cell bigint")
-    return pairs.groupBy("a", "b").agg(F.min("cell").alias("cell"))
-
-
 def _maybe_among(rows: DataFrame, wanted: DataFrame, *key: str, bits: int = 1 << 25) -> DataFrame:
     """The rows whose key is in `wanted`, and some others: a bitmap of fixed size spares the shuffle most of the rest."""
     place = F.pmod(F.xxhash64(*key), F.lit(bits)) + 1
@@ -211,7 +175,8 @@ def _maybe_among(rows: DataFrame, wanted: DataFrame, *key: str, bits: int = 1 <<
         at = places.to_numpy() - 1
         return pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
 
-    return rows.where(marked(place))
+    # said to be nondeterministic, or a later join would apply it to its other side too
+    return rows.where(marked.asNondeterministic()(place))
 
 
 def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, rule: NearDuplicates) -> DataFrame:
@@ -224,16 +189,69 @@ def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, rule: Nea
         for doc_id, text in zip(texts["doc_id"].to_pylist(), as_bytes(texts["text"].combine_chunks())):
             sets[doc_id].append(rule.shingles(text, hashes))
 
-        def linked(x: np.ndarray, y: np.ndarray) -> bool:
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * both >= rule.percent * (len(x) + len(y) - both)
-
-        keep = [any(linked(x, y) for x in sets[a] for y in sets[b]) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())]
+        keep = [any(rule.linked(x, y) for x in sets[a] for y in sets[b]) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())]
         return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return pairs.groupBy("cell").cogroup(texts.groupBy("home")).applyInArrow(check, "a bigint, b bigint")
 
 
+def _links_across(
+    spark: SparkSession, docs: DataFrame, unique: DataFrame, nodes: DataFrame, groups: DataFrame, rule: NearDuplicates
+) -> DataFrame:
+    """Links (`a`, `b`) that join all groups with similar members in the given nodes.
+
+    Members outside a node's largest group meet all its members, block by block, so that no task holds a whole node.
+    Sketches tell which members have a possible partner, and only their texts are fetched. Once two groups are joined
+    in a block, further links between them are not looked for, so a block gives fewer links than it has members.
+    """
+    rows = _in_trees(unique, rule).withColumn("start", F.substring("path", 1, 4 * rule.depth)).drop("path")
+    members = _maybe_among(rows, nodes, "tree", "start").join(nodes, ["tree", "start"])
+    members = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = stored(spark, members.withColumn("component", F.coalesce("component", "doc_id")), "near-duplicates")
+    sizes = members.groupBy("tree", "start", "component").count().groupBy("tree", "start").agg(
+        F.sum("count").alias("n"), F.max("count").alias("most"), F.max_by("component", F.struct("count", "component")).alias("main")
+    )
+    mixed = members.join(sizes.where("most < n"), ["tree", "start"])
+    blocks = {"few": F.ceil((F.col("n") - F.col("most")) / rule.block), "all": F.ceil(F.col("n") / rule.block)}
+    every = {side: F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)) for side, n in blocks.items()}
+    own = {side: F.pmod(F.xxhash64("doc_id"), n) for side, n in blocks.items()}
+    few = mixed.where("component <> main").withColumn("x", own["few"]).withColumn("y", every["all"]).withColumn("few", F.lit(True))
+    many = mixed.withColumn("x", every["few"]).withColumn("y", own["all"]).withColumn("few", F.lit(False))
+    both = few.union(many).select(F.xxhash64("tree", "start", "x", "y").alias("home"), "few", "doc_id", "component", "sketch")
+
+    def sides(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        few = np.array(rows["few"].to_pylist(), bool)
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, rule.sketch)
+        return np.flatnonzero(few), np.flatnonzero(~few), rows["component"].to_numpy(), sketch
+
+    def with_partner(rows: pa.Table) -> pa.Table:
+        few, many, group, sketch = sides(rows)
+        found, others = np.zeros(len(group), bool), sketch[many]
+        for i in few:
+            ok = rule.alike((others == sketch[i]).sum(1)) & (group[many] != group[i])
+            found[i] = ok.any()
+            found[many[ok]] = True
+        return rows.filter(pa.array(found))
+
+    def link(rows: pa.Table) -> pa.Table:
+        few, many, group, sketch = sides(rows)
+        ids, hashes, links, others = rows["doc_id"].to_numpy(), WordHashes(), [], sketch[many]
+        sets = [rule.shingles(text, hashes) for text in as_bytes(rows["text"].combine_chunks())]
+        for i in few:
+            same = (others == sketch[i]).sum(1)
+            for at in np.argsort(-same, kind="stable")[: rule.alike(same).sum()]:
+                j = many[at]
+                if group[i] != group[j] and rule.linked(sets[i], sets[j]):
+                    links.append((ids[i], ids[j]))
+                    group = np.where(group == group[j], group[i], group)
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    found = stored(spark, both.groupBy("home").applyInArrow(with_partner, both.schema), "near-duplicates")
+    texts = _maybe_among(docs.select("doc_id", "text"), found, "doc_id")
+    return found.join(texts, "doc_id").groupBy("home").applyInArrow(link, "a bigint, b bigint")
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:
     """`doc_id`, `n_shingles`, `fingerprint` and `component_id` for every row of `docs`.
 
@@ -247,9 +265,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, rule: NearDuplic
     found = stored(spark, _candidates(unique, rule), "near-duplicates")
     groups = connected_components(spark, _confirmed(spark, docs, found.where("a > b"), rule))
     nodes = found.where("tree IS NOT NULL").select("tree", "start")
-    pairs = stored(spark, _across_groups(spark, unique, nodes, groups, rule), "near-duplicates")
-    if not pairs.isEmpty():
-        more = _confirmed(spark, docs, pairs, rule)
+    more = stored(spark, _links_across(spark, docs, unique, nodes, groups, rule), "near-duplicates")
+    if not more.isEmpty():
         groups = connected_components(spark, groups.toDF("a", "b").union(more))
     classes = unique.select("fingerprint", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     classes = classes.select("fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
