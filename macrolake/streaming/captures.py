@@ -127,7 +127,7 @@ def replay_regime_changes(rows: pd.DataFrame) -> pd.DataFrame:
 
     Rows with ``capture_seq`` -1 are the stored fact rows; the others are
     loadable elements, applied capture by capture in list order. Values are
-    integer micro-units, so thresholds and rounding are exact.
+    integer micro-units, as text since the largest exceed 64 bits, so thresholds and rounding are exact.
     """
     state = {}
     stored = rows[rows["capture_seq"] < 0]
@@ -156,7 +156,7 @@ def regime_changes(base: DataFrame, elements: DataFrame, targets: list[str]) ->
         F.lit(None).cast("long").alias("capture_id"),
         F.lit(-1).alias("position"),
         "observation_date",
-        (F.col("value") * F.lit(_MICRO)).cast("long").alias("value_micros"),
+        (F.col("value") * F.lit(_MICRO)).cast("decimal(20,0)").cast("string").alias("value_micros"),
         F.coalesce(F.col("quality_flag") == F.lit(PASSED_FLAG), F.lit(False)).alias("passed"),
     )
     seq = F.dense_rank().over(Window.partitionBy("series_id").orderBy("landed_ts", "capture_id"))
@@ -166,7 +166,7 @@ def regime_changes(base: DataFrame, elements: DataFrame, targets: list[str]) ->
         "capture_id",
         "position",
         "observation_date",
-        (F.col("value") * F.lit(_MICRO)).cast("long").alias("value_micros"),
+        (F.col("value") * F.lit(_MICRO)).cast("decimal(20,0)").cast("string").alias("value_micros"),
         F.lit(True).alias("passed"),
     )
     return stored.unionByName(loaded).groupBy("series_id").applyInPandas(
