@@ -20,18 +20,18 @@ glob-filtered file set). Three kinds of stream jobs run on it:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql import types as T
 
-from macrolake.functions.labels import REGIME_DEFAULT, REGIME_THRESHOLDS, SIGNAL_THRESHOLD
 from macrolake.operators import merge as mg
 from macrolake.operators import observations as ob
-from macrolake.operators.recession import TARGET_SERIES
+from macrolake.operators.changes import LONG_FRAME, SHORT_FRAME
+from macrolake.operators.recession import TARGET_SERIES, recession_columns, sahm_gap
 from macrolake.operators.staging import PASSED_FLAG
 from macrolake.plans.loading import quality_rows
 from macrolake.schemas import CAPTURE, FACT
@@ -100,77 +100,85 @@ REGIME_CHANGE = T.StructType(
     ]
 )
 
-_MICRO = 1_000_000
-_REGIME_MICROS = [(int(bound * _MICRO), label) for bound, label in REGIME_THRESHOLDS]
-_SIGNAL_MICROS = int(SIGNAL_THRESHOLD * _MICRO)
-
-
-def _indicator(state: dict) -> dict:
-    """Sahm-style signal, regime and rounded value per staged date, in exact integer micro-units."""
-    dates = sorted(d for d, (v, ok) in state.items() if ok and v is not None)
-    values = [state[d][0] for d in dates]
-    out = {}
-    for i, d in enumerate(dates):
-        short = values[max(0, i - 2) : i + 1]
-        low = min(values[max(0, i - 11) : i + 1])
-        n = len(short)
-        num = sum(short) - n * low  # gap x n, in micro-units; never negative
-        signal = num >= _SIGNAL_MICROS * n
-        regime = next((label for bound, label in _REGIME_MICROS if num >= bound * n), REGIME_DEFAULT)
-        hundredths = (200 * num + n * _MICRO) // (2 * n * _MICRO)
-        out[d] = (signal, regime, hundredths / 100)
-    return out
-
-
-def replay_regime_changes(rows: pd.DataFrame) -> pd.DataFrame:
-    """Replay one series' captures in order; emit dates whose signal or regime each capture changes.
-
-    Rows with ``capture_seq`` -1 are the stored fact rows; the others are
-    loadable elements, applied capture by capture in list order. Values are
-    integer micro-units, as text since the largest exceed 64 bits, so thresholds and rounding are exact.
-    """
-    state = {}
-    stored = rows[rows["capture_seq"] < 0]
-    for d, v, ok in zip(stored["observation_date"], stored["value_micros"], stored["passed"]):
-        state[d] = (None if pd.isna(v) else int(v), bool(ok))
-    before = _indicator(state)
-    emitted = []
-    elements = rows[rows["capture_seq"] >= 0].sort_values(["capture_seq", "position"])
-    for (_, capture_id), group in elements.groupby(["capture_seq", "capture_id"], sort=True):
-        for d, v in zip(group["observation_date"], group["value_micros"]):
-            # An existing key keeps its quality flag; a new key is flagged PASSED.
-            state[d] = (int(v), state[d][1] if d in state else True)
-        after = _indicator(state)
-        for d, (signal, regime, value) in after.items():
-            if d not in before or before[d][:2] != (signal, regime):
-                emitted.append((int(capture_id), d, signal, regime, value))
-        before = after
-    return pd.DataFrame(emitted, columns=[f.name for f in REGIME_CHANGE.fields])
 
+def value_versions(base: DataFrame, elements: DataFrame, targets: list[str]) -> DataFrame:
+    """Each value that a staged date of a target series takes, from the stored one on, with the capture that sets it.
 
-def regime_changes(base: DataFrame, elements: DataFrame, targets: list[str]) -> DataFrame:
-    """Recession-regime changes each target-series capture of a batch causes, one group per series."""
-    stored = base.where(F.col("series_id").isin(*targets)).select(
-        "series_id",
-        F.lit(-1).cast("long").alias("capture_seq"),
-        F.lit(None).cast("long").alias("capture_id"),
-        F.lit(-1).alias("position"),
-        "observation_date",
-        (F.col("value") * F.lit(_MICRO)).cast("decimal(20,0)").cast("string").alias("value_micros"),
+    ``at`` orders the versions: the stored row first, then captures as they arrive. Elements that repeat
+    the current value are left out, and so are dates whose stored row is not flagged as passed, since
+    they keep that flag and are never staged.
+    """
+    watched = F.col("series_id").isin(*targets)
+    instant, number = F.col("landed_ts"), F.col("capture_id")
+    stored = base.where(watched).select(
+        *mg.KEY,
+        F.struct(F.lit(0).alias("step"), F.lit(None).cast("timestamp").alias("landed_ts"),
+                 F.lit(None).cast("long").alias("capture_id")).alias("at"),
+        "value",
         F.coalesce(F.col("quality_flag") == F.lit(PASSED_FLAG), F.lit(False)).alias("passed"),
     )
-    seq = F.dense_rank().over(Window.partitionBy("series_id").orderBy("landed_ts", "capture_id"))
-    loaded = elements.where(F.col("series_id").isin(*targets)).select(
-        "series_id",
-        seq.cast("long").alias("capture_seq"),
-        "capture_id",
-        "position",
-        "observation_date",
-        (F.col("value") * F.lit(_MICRO)).cast("decimal(20,0)").cast("string").alias("value_micros"),
+    loaded = elements.where(watched).groupBy(*mg.KEY, "landed_ts", "capture_id").agg(
+        F.max_by("value", "position").alias("value")
+    ).select(
+        *mg.KEY,
+        F.struct(F.lit(1).alias("step"), instant, number).alias("at"),
+        "value",
         F.lit(True).alias("passed"),
     )
-    return stored.unionByName(loaded).groupBy("series_id").applyInPandas(
-        lambda pdf: replay_regime_changes(pdf), REGIME_CHANGE
+    in_order = Window.partitionBy(*mg.KEY).orderBy("at")
+    return (
+        stored.unionByName(loaded)
+        .select("*", F.first("passed").over(in_order).alias("staged"), F.lag("value").over(in_order).alias("before"))
+        .where(F.col("staged") & F.col("value").isNotNull() & ~F.col("value").eqNullSafe(F.col("before")))
+        .select(*mg.KEY, "at", "value")
+    )
+
+
+def regime_changes(base: DataFrame, elements: DataFrame, targets: list[str]) -> DataFrame:
+    """Recession-regime changes each target-series capture of a batch causes.
+
+    A changed value reaches its own date and the eleven staged dates after it, so only those are
+    computed again, each from the twelve dates that were staged at that moment. The only list kept
+    together is the calendar of a series, with one entry for each date.
+    """
+    versions = value_versions(base, elements, targets)
+    calendar = versions.groupBy(*mg.KEY).agg(F.min("at").alias("since")).groupBy("series_id").agg(
+        F.sort_array(F.collect_list(F.struct("observation_date", "since"))).alias("calendar")
+    )
+
+    def known(condition: Callable[[Column], Column]) -> Column:
+        dates = F.filter("calendar", lambda c: (c["since"] <= F.col("at")) & condition(c["observation_date"]))
+        return F.transform(dates, lambda c: c["observation_date"])
+
+    later = known(lambda date: date >= F.col("observation_date"))
+    reached = (
+        versions.join(calendar, "series_id")
+        .select("series_id", "at", F.explode(F.slice(later, 1, LONG_FRAME)).alias("observation_date"))
+        .distinct()
+    )
+    earlier = F.reverse(known(lambda date: date <= F.col("observation_date")))
+    frames = reached.join(calendar, "series_id").select(
+        "series_id", "at", F.col("observation_date").alias("shown_date"),
+        F.posexplode(F.slice(earlier, 1, LONG_FRAME)).alias("age", "observation_date"),
+    )
+    # The value of a date at a moment is the last version up to it.
+    so_far = Window.partitionBy(*mg.KEY).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    values = (
+        frames.unionByName(versions, allowMissingColumns=True)
+        .withColumn("value", F.last("value", ignorenulls=True).over(so_far))
+        .where(F.col("shown_date").isNotNull())
+    )
+    recent = F.when(F.col("age") < SHORT_FRAME, F.col("value"))
+    gap = sahm_gap(F.col("total"), F.col("rows"), F.col("low"))
+    shown = values.groupBy("series_id", "shown_date", "at").agg(
+        F.sum(recent).alias("total"), F.count(recent).alias("rows"), F.min("value").alias("low")
+    ).select("series_id", F.col("shown_date").alias("observation_date"), "at", *recession_columns(gap))
+    label = F.struct("recession_signal", "economic_regime")
+    previous = F.lag(label).over(Window.partitionBy(*mg.KEY).orderBy("at"))
+    return (
+        shown.withColumn("changed", ~label.eqNullSafe(previous))
+        .where(F.col("changed") & (F.col("at.step") == 1))
+        .select("at.capture_id", *REGIME_CHANGE.fieldNames()[1:])
     )
 
 
