@@ -6,8 +6,8 @@ glob-filtered file set). Three kinds of stream jobs run on it:
 * :class:`StreamLoader` applies each micro-batch to the fact table in arrival
   order (landed_ts, then capture_id) inside ``foreachBatch``. Every batch
   merges onto the last committed fact version with the same set-based merge
-  as batch loads, writes a new version, the quality-log rows, revision alerts
-  and recession-regime changes, and commits last. A batch replayed after a
+  as batch loads, writes the buckets of the series it touches anew, then the
+  quality-log rows, revision alerts and recession-regime changes, and commits last. A batch replayed after a
   restart finds its commit and is skipped; a batch that died mid-write is
   redone over its own folders. Re-delivered capture ids are dropped against
   the log of applied ids, so each capture applies once, at its first arrival.
@@ -20,6 +20,7 @@ glob-filtered file set). Three kinds of stream jobs run on it:
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -35,6 +36,7 @@ from macrolake.operators.recession import TARGET_SERIES, recession_columns, sahm
 from macrolake.operators.staging import PASSED_FLAG
 from macrolake.plans.loading import quality_rows
 from macrolake.schemas import CAPTURE, FACT
+from macrolake.sources.buckets import BucketedTable
 from macrolake.sources.store import StateStore
 
 ARRIVAL_ORDER = ["landed_ts", "capture_id", "position"]
@@ -195,10 +197,13 @@ class StreamLoader:
         self.initial_fact = initial_fact
         self.store = StateStore(spark, state_root)
         self.root = state_root.rstrip("/")
+        self.fact = BucketedTable(spark, f"{self.root}/fact", FACT)
         self.targets = list(targets)
 
-    def _committed(self) -> list:
-        return sorted(self.store.commits().collect(), key=lambda r: r["step"])
+    def _last_commit(self) -> tuple[str, dict[str, str]] | None:
+        """Name of the last committed step and the fact version of each bucket after it."""
+        last = self.store.commits().orderBy(F.desc("step")).limit(1).collect()
+        return (last[0]["step"], json.loads(last[0]["info"])["buckets"]) if last else None
 
     def _read_committed(self, name: str, schema: T.StructType) -> DataFrame:
         steps = self.store.commits().select(F.col("step"))
@@ -214,8 +219,8 @@ class StreamLoader:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/step={step}")
 
     def current_fact(self) -> DataFrame:
-        committed = self._committed()
-        return self.store.read_fact(committed[-1]["fact_path"]) if committed else self.initial_fact
+        last = self._last_commit()
+        return self.fact.read(last[1]) if last else self.initial_fact
 
     def applied_ids(self) -> DataFrame:
         return self._read_committed("applied", T.StructType([T.StructField("capture_id", T.LongType())]))
@@ -228,9 +233,9 @@ class StreamLoader:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         step = f"b{batch_id:012d}"
-        if any(r["step"] == step for r in self._committed()):
+        last = self._last_commit()
+        if last and last[0] >= step:
             return
-        base = self.current_fact()
         # The batch feeds five outputs; keep it for their duration instead of recomputing it.
         arrivals = first_arrivals(batch).join(self.applied_ids(), "capture_id", "left_anti").persist()
         parsed = ob.parse_elements(ob.flatten_captures(arrivals, keep=("landed_ts",)))
@@ -238,12 +243,17 @@ class StreamLoader:
             ob.loadable(parsed).select(*mg.KEY, "value", "captured_date", "captured_ts", *ARRIVAL_ORDER).persist()
         )
         run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        path = self.store.write_fact(mg.merge_observations(base, elements, ARRIVAL_ORDER), step)
+        # The first batch stores the whole table; later ones read and write only the buckets of their series.
+        current = last[1] if last else {}
+        touched = self.fact.touched(elements)
+        base = self.fact.read(current, touched) if last else self.initial_fact
+        if touched or not last:
+            current = self.fact.write(mg.merge_observations(base, elements, ARRIVAL_ORDER), step, current, touched)
         self.store.append_quality_log(quality_rows(arrivals, run_ts), step)
         self._write(revision_alerts(base, elements), "alerts", step)
         self._write(regime_changes(base, elements, self.targets), "regime_changes", step)
         self._write(arrivals.select("capture_id"), "applied", step)
-        self.store.commit(step, path, "", "", {"batch_id": batch_id})
+        self.store.commit(step, self.fact.root, "", "", {"batch_id": batch_id, "buckets": current})
         elements.unpersist()
         arrivals.unpersist()
 

@@ -7,11 +7,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from macrolake.functions import parsing
-from macrolake.operators import analytics, merge, observations, responses
+from macrolake.operators import analytics, mart, merge, observations, responses, staging
 from macrolake.plans import capturing, loading, refresh, streams
-from macrolake.schemas import FACT_COLUMNS
+from macrolake.schemas import FACT_COLUMNS, MART_COLUMNS
 from macrolake.sources import capture_json
+from macrolake.sources.buckets import BucketedTable
 from macrolake.sources.store import StateStore
+from macrolake.sources.tables import read_table
 from macrolake.streaming import captures as cs
 
 
@@ -186,3 +188,25 @@ def test_text_that_only_looks_like_a_value_date_or_object(spark):
     bodies = ['{"a":1}', ' {"a":1}\n', '{"a":1} {"b":2}', '{"a":1}}', '{"a":1},{"b":2}', "[1]", "{}", "", None]
     rows = spark.createDataFrame(list(enumerate(bodies)), "id int, body string")
     assert [r.parses for r in responses.decode_bodies(rows).orderBy("id").collect()] == [True, True, *[False] * 4, True, False, False]
+
+
+def test_a_refresh_of_some_series_leaves_other_buckets_alone(spark, small_dir):
+    fact, meta = loading.read_fact(spark, small_dir), read_table(spark, small_dir, "series_meta")
+    full = lambda rows: mart.dashboard_mart(staging.stage_observations(rows), meta).select(*MART_COLUMNS)
+    stored = BucketedTable(spark, fresh(), full(fact).schema)
+    before = stored.write(full(fact), "before", {}, [])
+    assert same_rows(stored.read(before), full(fact))
+    changed = fact.withColumn("value", F.when(F.col("series_id") == "URATE", F.col("value") + 1).otherwise(F.col("value")))
+    changed = changed.select(*[F.col(f.name).cast(f.dataType) for f in fact.schema])
+    touched = spark.createDataFrame([("URATE",)], "series_id string")
+    after = refresh.refresh_series(stored, before, "after", changed, meta, touched)
+    assert [b for b in after if after[b] != before[b]] == stored.touched(touched)
+    assert same_rows(stored.read(after), full(changed))
+    assert refresh.refresh_series(stored, after, "later", changed, meta, touched.limit(0)) == after
+
+
+def test_an_incremental_mart_equals_a_full_rebuild(spark, small_dir):
+    loaded = loading.daily_load(spark, small_dir)
+    meta = read_table(spark, small_dir, "series_meta")
+    expected = mart.dashboard_mart(staging.stage_observations(loaded), meta).select(*MART_COLUMNS)
+    assert same_rows(refresh.mart_incremental_refresh(spark, small_dir), expected)
