@@ -53,11 +53,15 @@ def element_skip_reason(element: Column) -> Column:
     return skip_reason(raw_value, parse_value(raw_value), parse_date(raw_date))
 
 
-def flatten_captures(captures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per list element with its 0-based position; empty or null lists give no rows."""
+def flatten_captures(captures: DataFrame, keep: tuple[str, ...] = (), keep_empty: bool = False) -> DataFrame:
+    """One row per list element with its 0-based position.
+
+    Empty or null lists give no rows, or one with a null position if ``keep_empty`` is set.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     base = ["capture_id", "series_id", "captured_date", "captured_ts", *keep]
     return captures.select(
-        *base, F.posexplode("observations").alias("position", "_element")
+        *base, explode("observations").alias("position", "_element")
     ).select(
         *base,
         F.col("position").cast("int").alias("position"),

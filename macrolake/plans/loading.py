@@ -82,24 +82,33 @@ def merge_days(fact: DataFrame, documents: DataFrame) -> DataFrame:
 
 def load_totals(fact: DataFrame, documents: DataFrame) -> DataFrame:
     """Per load day: files used, rows loaded and skipped, and fact rows after the day."""
-    counted = ob.with_load_counts(documents)
-    per_day = counted.groupBy(F.col("captured_date").alias("load_date")).agg(
-        F.count(F.lit(1)).alias("files_found"),
-        F.sum("passed_records").alias("rows_loaded"),
-        F.sum("failed_records").alias("rows_skipped"),
+    parsed = ob.parse_elements(ob.flatten_captures(documents, keep_empty=True))
+    listed = F.col("position").isNotNull()
+    loaded = listed & F.col("skip_reason").isNull()
+    per_key = parsed.groupBy(
+        "series_id",
+        F.when(loaded, F.col("observation_date")).alias("observation_date"),
+        F.col("captured_date").alias("load_date"),
+    ).agg(
+        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("files_found"),
+        F.count_if(loaded).alias("rows_loaded"),
+        F.count_if(listed & ~loaded).alias("rows_skipped"),
     )
-    inserted = load_change_counts(fact, documents).select("load_date", "inserted")
-    # The stored row count enters the running sum as a row dated before every load day;
-    # the running sum runs over one row per load day, a table bounded by the date range.
-    stored = fact.agg(F.count(F.lit(1)).alias("inserted")).select(
-        F.lit("0001-01-01").cast("date").alias("load_date"), "inserted"
+    first_load = F.row_number().over(Window.partitionBy(*mg.KEY).orderBy("load_date")) == 1
+    stored_keys = fact.select(*mg.KEY).distinct().withColumn("stored", F.lit(True))
+    inserted = F.col("first_load") & F.col("observation_date").isNotNull() & F.col("stored").isNull()
+    per_day = (
+        per_key.withColumn("first_load", first_load)
+        .join(stored_keys, mg.KEY, "left")
+        .groupBy("load_date")
+        .agg(*[F.sum(c).alias(c) for c in ("files_found", "rows_loaded", "rows_skipped")],
+             F.count_if(inserted).alias("inserted"))
     )
+    # The running sum runs over one row per load day, a table bounded by the date range.
     running = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fact_rows = stored.unionByName(inserted).select(
-        "load_date", F.sum("inserted").over(running).alias("fact_rows")
-    )
-    return per_day.join(fact_rows, "load_date", "inner").select(
-        "load_date", "files_found", "rows_loaded", "rows_skipped", "fact_rows"
+    fact_rows = F.col("stored_rows") + F.sum("inserted").over(running)
+    return per_day.join(fact.agg(F.count(F.lit(1)).alias("stored_rows"))).select(
+        "load_date", "files_found", "rows_loaded", "rows_skipped", fact_rows.alias("fact_rows")
     )
 
 
