@@ -26,7 +26,7 @@ NOTICES = {
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "All rights reserved": "Copyright. All rights reserved",
+    "All rights reserved": "All rights reserved",
 }
 #: One hash a band: a window with half of a template's shingles misses all bands once in 2 ** 24 cases.
 BANDS = 24

@@ -180,6 +180,14 @@ def test_license_notices(documents, prose, odd):
     assert {(r.doc_id, r.license, r.times) for r in found} == {(0, "Apache-2.0", 1), (0, "MIT", 1), (len(texts) - 1, "GPL-3.0", 1)}
 
 
+def test_each_notice_is_found_between_other_text(documents, prose):
+    kinds = list(license_scan.NOTICES)
+    texts = [f"{prose(30)[:-1]} {license_scan.NOTICES[k]} {prose(30)}" for k in kinds]
+    texts += ["Copyright (c) 2020 Name. All rights reserved."]  # a made-up holder
+    found = license_scan.license_notices(documents(texts)).collect()
+    assert {(r.doc_id, r.license, r.times) for r in found} == {(i, k, 1) for i, k in enumerate([*kinds, "All rights reserved"])}
+
+
 # --- mixing
 
 
