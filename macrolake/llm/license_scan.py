@@ -1,95 +1,95 @@
-"""License scan: minwise bands over overlapping text windows find templates, exact containment confirms them.
+"""License scan: exact containment of known wordings in text windows of their own length.
 
-Only DataFrame functions touch the texts, and no text leaves its row: what moves
-on are short windows around words without which no template can be there.
+Only DataFrame functions touch the texts, and every text is searched in its own
+row. Word pairs that stand in no wording are dropped first; what is left decides
+which wordings a text can hold, and only their windows are compared.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import re
-from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Short notices that put a text under a public license.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "All rights reserved": "All rights reserved",
-}
-#: One hash a band: a window with half of a template's shingles misses all bands once in 2 ** 24 cases.
-BANDS = 24
+from macrolake.llm.license_texts import notices as known_notices
+from macrolake.llm.personal_data import once
+
+NOTICES = known_notices()
 _NOT_WORD = "[^a-z0-9]+"
+_WORDING = "array<struct<license: string, size: int, least: int, pairs: array<string>, named: array<string>>>"
 
 
 def _words(text: str) -> list[str]:
     return [w for w in re.split(_NOT_WORD, text.lower()) if w]
 
 
-def needed_words(words: list[str], share: float) -> set[str]:
-    """Words of which a text must have one, if it has at least `share` of the template's word pairs."""
-    pairs, chosen = set(zip(words, words[1:])), set()
-    for w in sorted(set(words), key=lambda w: (-len(w), w)):
-        if sum(bool(chosen & set(p)) for p in pairs) > (1 - share) * len(pairs) + 1e-9:
-            break
-        chosen.add(w)
-    return chosen
+def _wording(license: str, text: str, share: float) -> dict:
+    """A wording's word pairs, how many of them a window needs, and those that it can't do without."""
+    words, named = [], set()
+    for i, part in enumerate(re.split("[{}]", text)):
+        for w in _words(part):
+            if i % 2 and words:
+                named.add(f"{words[-1]} {w}")
+            words.append(w)
+    pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return {"license": license, "size": len(words), "least": math.ceil(share * len(pairs) - 1e-9), "pairs": pairs, "named": sorted(named)}
+
+
+def _windows(wording: Column, hits: Column) -> Column:
+    """Windows with enough of a wording's pairs. Each starts at a hit, and no window beside it holds more."""
+    reach = wording["size"] - 1
+
+    def held(own: Column) -> Column:
+        def window(h: Column, k: Column) -> Column:
+            near = F.filter(F.slice(own, k + 1, reach), lambda x: x["at"] < h["at"] + reach)
+            return once(near, lambda n: F.struct(h["at"].alias("start"), F.element_at(n, -1)["at"].alias("last"), F.array_distinct(n["pair"]).alias("pairs")))
+
+        return F.transform(own, window)
+
+    def match(w: Column) -> Column:
+        n = F.size(w["pairs"])
+        return F.struct(
+            (-n).alias("less"), (-n / F.size(wording["pairs"])).alias("containment"), w["start"].alias("start"), w["last"].alias("last"), wording["license"].alias("license"),
+        )
 
+    def highest(all_windows: Column) -> Column:
+        size = lambda k: F.coalesce(F.size(F.get(all_windows, k)["pairs"]), F.lit(0))
+        enough = lambda w: (F.size(w["pairs"]) >= wording["least"]) & (F.size(F.array_except(wording["named"], w["pairs"])) == 0)
+        return F.transform(F.filter(all_windows, lambda w, k: enough(w) & (size(k) > size(k - 1)) & (size(k) >= size(k + 1))), match)
 
-def _pairs(words: Column) -> Column:
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
+    return once(once(F.filter(hits, lambda h: F.array_contains(wording["pairs"], h["pair"])), held), highest)
 
 
-def _bands(pairs: Column) -> Column:
-    """The least hash of the pairs for each band, with the band's number."""
-    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.array_min(F.transform(pairs, lambda p: F.xxhash64(i, p)))))
+def _apart(matches: Column) -> Column:
+    """Of matches that overlap the one with most pairs, then the highest containment, then the first."""
+    overlap = lambda x, y: (x["start"] <= y["last"] + 1) & (y["start"] <= x["last"] + 1)
+    none = F.filter(matches, lambda m: F.lit(False))
+    return F.aggregate(F.array_sort(matches), none, lambda done, m: F.when(F.exists(done, lambda d: overlap(d, m)), done).otherwise(F.concat(done, F.array(m))))
 
 
-def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, share: float = 0.8) -> DataFrame:
+def license_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, share: float = 0.8) -> DataFrame:
     """`doc_id`, `license`, `times` and the best `containment` for every notice found in a document.
 
-    A notice is found where a window of its own length has at least `share` of its word pairs; of windows that
-    overlap only the one with the highest containment, then most pairs, counts. Words are runs of a-z and 0-9 in lower case. Null and
-    empty texts have no notice.
+    A notice is found where a window of a wording's own length has at least `share` of its word pairs, among them all
+    that name the license. Of windows that overlap only the one with most pairs counts. Words are runs of a-z and 0-9 in
+    lower case. Null and empty texts have no notice. A whole license text counts as found by its opening.
     """
-    spark = docs.sparkSession
-    sizes = Counter(len(_words(t)) for t in notices.values())
-    reach = max(sizes)
-    needed = sorted(set().union(*(needed_words(_words(t), share) for t in notices.values())))
-    texts = F.split(F.lower(F.coalesce("text", F.lit(""))), _NOT_WORD)
-    templates = spark.createDataFrame([(k, _words(t)) for k, t in notices.items()], "license string, words array<string>")
-    templates = templates.select("license", F.size("words").alias("size"), _pairs(F.col("words")).alias("template"))
-    by_band = templates.select("*", F.explode(_bands(F.col("template"))).alias("band"))
-
-    # a needed word and the words around it
-    may = docs.where(F.lower("text").rlike("|".join(needed))).select("doc_id", texts.alias("words"))
-    at = F.filter(F.transform("words", lambda w, i: F.when(w.isin(*needed), i)), lambda i: i.isNotNull())
-    around = F.transform(at, lambda i: F.struct(i.alias("at"), F.greatest(i - (reach - 1), F.lit(0)).alias("start")))
-    near = F.transform(around, lambda p: F.struct(p["at"].alias("at"), p["start"].alias("start"), F.slice("words", p["start"] + 1, F.lit(2 * reach - 1)).alias("near")))
-    places = may.select("doc_id", F.explode(near).alias("p")).select("doc_id", "p.*")
-    # every window of a template's length that holds the word
-    lengths = F.explode(F.array(*map(F.lit, sorted(sizes))))
-    spans = places.select("*", lengths.alias("size")).select("*", F.explode(F.sequence(F.greatest(F.col("at") - F.col("size") + 1, F.col("start")), "at")).alias("from"))
-    windows = spans.select("doc_id", "from", "size", F.slice("near", F.col("from") - F.col("start") + 1, F.col("size")).alias("window")).where(F.size("window") >= 2)
-    paired = windows.select("doc_id", "from", "size", _pairs(F.col("window")).alias("pairs"))
-    banded = paired.select("*", F.explode(_bands(F.col("pairs"))).alias("band"))
-    met = banded.join(F.broadcast(by_band), ["size", "band"])  # as many rows as there are notices and bands
-    contained = F.size(F.array_intersect("template", "pairs")) / F.size("template")
-    sure = met.select("doc_id", "license", "from", "size", contained.alias("containment"), F.size("template").alias("n")).where(F.col("containment") >= share).distinct()
-    # of windows that overlap only the best counts
-    match = F.struct("containment", "n", (-F.col("from")).alias("place"), "license", "size")
-    overlap = lambda x, y: (y["place"] > x["place"] - x["size"]) & (y["place"] - y["size"] < x["place"])
-    alone = F.filter("all", lambda x: ~F.exists("all", lambda y: (y > x) & overlap(x, y)))
-    best = sure.groupBy("doc_id").agg(F.collect_set(match).alias("all")).select("doc_id", F.explode(alone).alias("b"))
-    return best.groupBy("doc_id", F.col("b.license").alias("license")).agg(F.count("*").alias("times"), F.max("b.containment").alias("containment"))
+    wordings = [w for k, texts in notices.items() for t in texts for w in [_wording(k, t, share)]]
+    every = sorted({p for w in wordings for p in w["pairs"]})
+    known = F.from_json(F.lit(json.dumps(wordings)), _WORDING)
+    words = F.split(F.lower(F.coalesce("text", F.lit(""))), _NOT_WORD)
+    pairs = once(words, lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b)))
+    hits = F.filter(F.transform(pairs, lambda p, i: F.when(p.isin(every), F.struct(i.alias("at"), p.alias("pair")))), lambda h: h.isNotNull())
+
+    def matches(hits: Column) -> Column:
+        can = once(F.array_distinct(hits["pair"]), lambda have: F.filter(
+            known, lambda w: (F.size(F.array_except(w["named"], have)) == 0) & (F.size(F.array_intersect(w["pairs"], have)) >= w["least"])
+        ))
+        return F.when(F.size(hits) > 0, _apart(F.flatten(F.transform(can, lambda w: _windows(w, hits)))))
+
+    found = docs.select("doc_id", F.xxhash64("text").alias("of"), F.explode(once(hits, matches)).alias("m"))
+    found = found.select("doc_id", "of", "m.*").distinct()  # a row that is there twice counts once
+    return found.groupBy("doc_id", "license").agg(F.count("*").alias("times"), F.max(-F.col("containment")).alias("containment"))

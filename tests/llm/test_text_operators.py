@@ -181,11 +181,30 @@ def test_license_notices(documents, prose, odd):
 
 
 def test_each_notice_is_found_between_other_text(documents, prose):
-    kinds = list(license_scan.NOTICES)
-    texts = [f"{prose(30)[:-1]} {license_scan.NOTICES[k]} {prose(30)}" for k in kinds]
-    texts += ["Copyright (c) 2020 Name. All rights reserved."]  # a made-up holder
+    wordings = [(k, re.sub("[{}]", "", t)) for k, texts in license_scan.NOTICES.items() for t in texts]
+    texts = [f"{prose(30)[:-1]} {t} {prose(30)}" for _, t in wordings]
     found = license_scan.license_notices(documents(texts)).collect()
-    assert {(r.doc_id, r.license, r.times) for r in found} == {(i, k, 1) for i, k in enumerate([*kinds, "All rights reserved"])}
+    assert {(r.doc_id, r.license, r.times) for r in found} == {(i, k, 1) for i, (k, _) in enumerate(wordings)}
+
+
+def test_usual_license_texts_and_neighbours(documents):
+    # made-up holders and programs
+    cases = {
+        "Copyright (c) 2020 Name. All rights reserved.": {"All rights reserved": 1},
+        "Licensed under the MIT License": {"MIT": 1},
+        "Released under the MIT License. All rights reserved. Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0": {"MIT": 1, "All rights reserved": 1, "CC-BY-NC-4.0": 1, "CC-BY-4.0": 1},
+        """# Permission is hereby granted, free of charge, to any person obtaining a copy of this font and associated
+           # documentation files (the "Font"), to deal in the Software without restriction""": {"MIT": 1},
+        """Foo is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as
+           published by the Free Software Foundation, either version 3 of the License, or any later version.""": {"GPL-3.0": 1},
+        "Foo is under the GNU General Public License.": {"GPL": 1},
+        "Foo is compared with version 3 of the GNU General Public License.": {},
+        "This Source Code Form is subject to the terms of the Other Public License, v. 2.0": {},
+        "MIT License " * 2 + "is under the table": {},
+        "Released under the MIT License. " * 50: {"MIT": 50},
+    }
+    found = license_scan.license_notices(documents(list(cases))).collect()
+    assert {(r.doc_id, r.license): r.times for r in found} == {(i, k): n for i, c in enumerate(cases.values()) for k, n in c.items()}
 
 
 # --- mixing
