@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from macrolake.llm.language_model import fit_language_model, language_scores
 from macrolake.llm.license_scan import license_notices
 from macrolake.llm.near_duplicates import NearDuplicates, near_duplicate_groups
 from macrolake.llm.repeated_text import repeated_text_report
+from macrolake.llm.token_counts import prefix_steps, within_budget
 from macrolake.sources.tables import read_table
 
 
@@ -76,3 +80,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every text under a model that has learned from nine folds of ten."""
     docs = read_table(spark, folder, "documents").select("doc_id", (fold(10) == 0).alias("held_out"), "text")
     return language_scores(spark, docs, *fit_language_model(spark, docs.where("NOT held_out")))
+
+
+def token_totals(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every text, and how much of it fits a limit in tokens.
+
+    `tokenizer` is the path of a tokenizer file, by default the byte-level one in the folder that TOKENIZER_DIR names.
+    """
+    path = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    steps = prefix_steps(F.col("text"), path.read_text(encoding="utf-8"))
+    counted = read_table(spark, folder, "documents").select("doc_id", "text", within_budget(steps, limit).alias("t"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select(
+        "doc_id", n_bytes.alias("n_bytes"), "t.n_tokens", (F.col("t.n_tokens") > limit).alias("over_limit"),
+        "t.fitting_chars", "t.fitting_tokens",
+    )
