@@ -14,6 +14,7 @@ from macrolake.llm.license_scan import license_notices
 from macrolake.llm.near_duplicates import NearDuplicates, near_duplicate_groups
 from macrolake.llm.repeated_text import repeated_text_report
 from macrolake.llm.token_counts import prefix_steps, within_budget
+from macrolake.llm.whitening import as_integers, whiten
 from macrolake.sources.tables import read_table
 
 
@@ -95,3 +96,14 @@ def token_totals(spark: SparkSession, folder: str, tokenizer: str | None = None,
         "doc_id", n_bytes.alias("n_bytes"), "t.n_tokens", (F.col("t.n_tokens") > limit).alias("over_limit"),
         "t.fitting_chars", "t.fitting_tokens",
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Each embedding's whitened components, one a row, with how well the fit explains and whitens the table."""
+    embeddings = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    rows, fit, error = whiten(spark, as_integers(embeddings, "embedding"), "embedding", components)
+    explained = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))).alias("at", "c")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.rows).cast("long").alias("n"), "deviation",
+        "c.whitened", "c.explained", F.lit(error).alias("identity_error"),
+    )
