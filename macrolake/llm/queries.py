@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from macrolake.llm import decontamination, mixing, personal_data, quality_classifier, quality_rules
 from macrolake.llm.language_model import fit_language_model, language_scores
 from macrolake.llm.license_scan import license_notices
+from macrolake.llm.merkle_manifest import dataset_manifest, folded, proof_digest, record_digest
 from macrolake.llm.near_duplicates import NearDuplicates, near_duplicate_groups
 from macrolake.llm.repeated_text import repeated_text_report
 from macrolake.llm.token_counts import prefix_steps, within_budget
@@ -107,3 +109,19 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32)
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.rows).cast("long").alias("n"), "deviation",
         "c.whitened", "c.explained", F.lit(error).alias("identity_error"),
     )
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle tree, checked with a copy of the table in which some texts have been changed.
+
+    In the copy, texts of every third document by a hash of its id are in lower case (A to Z only).
+    """
+    docs = read_table(spark, folder, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", ascii_uppercase, ascii_lowercase))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaf = record_digest([F.col(c) for c in (*fields, "text")])
+    found = F.when(changed.isNull(), leaf).otherwise(record_digest([*map(F.col, fields), changed]))
+    manifest = dataset_manifest(spark, docs.select("doc_id", "lang", leaf.alias("leaf"), found.alias("found")), "lang", "doc_id")
+    result = manifest.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                             folded(F.col("found"), F.col("proof")).alias("folded_root"))
+    return result.withColumn("verified", F.col("folded_root") == F.col("root"))
