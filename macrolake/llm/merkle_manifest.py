@@ -171,7 +171,8 @@ def dataset_manifest(spark: SparkSession, leaves: DataFrame, group: str, order:
     group_rounds = _up(spark, numbered(spark, groups, "tree", ["group"]))
     end = group_rounds[-1].select("tree", "place", F.col("digest").alias("subroot"), F.array().cast(PROOF).alias("proof"))
     top = end.first()
-    subroots = _down(group_rounds, end).select(F.col("group").alias("tree"), F.lit(0).alias("place"), F.col("digest").alias("subroot"), "proof")
+    # both sides of a delivery need the same types, or equal keys end up in different tasks
+    subroots = _down(group_rounds, end).select(F.col("group").alias("tree"), F.lit(0).cast("bigint").alias("place"), F.col("digest").alias("subroot"), "proof")
     root = F.lit(top["subroot"] if top else None).cast("string")
     return _down(rounds, subroots).select(*leaves.columns, "subroot", root.alias("root"), "proof")
 

@@ -51,6 +51,17 @@ def test_equals_a_plain_tree(spark, sizes):
     assert sorted((r[:5] for r in got), key=order) == sorted(want, key=order)
 
 
+def test_proofs_reach_their_rows_in_many_partitions(spark):
+    rows = [(i, f"g{i % 30}", h(str(i))) for i in range(90)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        leaves = spark.createDataFrame(rows, "id bigint, `group` string, leaf string")
+        got = mm.dataset_manifest(spark, leaves, "group", "id").select("root", mm.folded(F.col("leaf"), F.col("proof")).alias("found")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) == 90 and {r.root for r in got} == {r.found for r in got} == {plain_manifest(rows)[0]}
+
+
 def test_blocks_join_to_one_tree(monkeypatch):
     leaves = [h(str(i)) for i in range(600)]
     root, proofs = plain_tree(leaves)
