@@ -41,7 +41,7 @@ class Forest:
 def fit_forest(
     x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, *, trees: int = 80, depth: int = 4,
     rate: float = 0.12, bins: int = 64, l2: float = 1.0, least: float = 2.0,
-) -> Forest:
+) -> Forest:
     """Logistic boosting. Without rows the forest says 0.5; with one class it says nearly that class."""
     weight = np.ones(len(y)) if weight is None else weight.astype(float)
     share = (float(weight @ y) + 0.5) / (float(weight.sum()) + 1.0)

@@ -214,7 +214,7 @@ def fit_language_model(spark: SparkSession, docs: DataFrame, rounds: int = 3) ->
     model = LanguageModel(
         int(tokens.sum()), int(kinds.sum()), dict(zip(often["word"].to_pylist(), logs.tolist())), classes, np.log10(size),
         np.log(size / size.sum()).astype(np.float32), np.zeros((ROWS, CLASSES), np.float32),
-    )
+    )
     for k in range(rounds):
         model = _updated(docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k), model)
     return model, words.select("word", "n")
@@ -282,4 +282,4 @@ def language_scores(spark: SparkSession, docs: DataFrame, model: LanguageModel,
         *keep, "s.n_tokens", (F.col("s.known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.total).cast("bigint").alias("train_tokens"), (logs - F.col("s.n_tokens") * base).alias("base_score"),
         (logs + F.col("s.context")).alias("score"),
-    )
+    )

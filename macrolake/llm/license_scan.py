@@ -53,7 +53,7 @@ def _windows(wording: Column, hits: Column) -> Column:
         n = F.size(w["pairs"])
         return F.struct(
             (-n).alias("less"), (-n / F.size(wording["pairs"])).alias("containment"), w["start"].alias("start"), w["last"].alias("last"), wording["license"].alias("license"),
-        )
+        )
 
     def highest(all_windows: Column) -> Column:
         size = lambda k: F.coalesce(F.size(F.get(all_windows, k)["pairs"]), F.lit(0))
@@ -87,7 +87,7 @@ def license_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTIC
     def matches(hits: Column) -> Column:
         can = once(F.array_distinct(hits["pair"]), lambda have: F.filter(
             known, lambda w: (F.size(F.array_except(w["named"], have)) == 0) & (F.size(F.array_intersect(w["pairs"], have)) >= w["least"])
-        ))
+        ))
         return F.when(F.size(hits) > 0, _apart(F.flatten(F.transform(can, lambda w: _windows(w, hits)))))
 
     found = docs.select("doc_id", F.xxhash64("text").alias("of"), F.explode(once(hits, matches)).alias("m"))

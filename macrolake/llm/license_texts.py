@@ -28,7 +28,7 @@ NAMES = {
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", f"{_CC}-NoDerivatives 4.0"),
     "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", f"{_CC}-NonCommercial-ShareAlike 4.0"),
     "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", f"{_CC}-NonCommercial-NoDerivatives 4.0"),
-}
+}
 #: What stands before a name where a text is put under the license.
 LEADS = ("under the", "under", "under a", "under an", "under the terms of the", "under the terms of", "subject to the terms of the")
 
@@ -105,7 +105,7 @@ PASSAGES = {
     "CC-BY-NC-SA-4.0": (_CC_TITLE % "Attribution-NonCommercial-ShareAlike",),
     "CC-BY-NC-ND-4.0": (_CC_TITLE % "Attribution-NonCommercial-NoDerivatives",),
     "All rights reserved": ("All rights reserved",),
-}
+}
 
 
 def notices() -> dict[str, tuple[str, ...]]:

@@ -99,11 +99,11 @@ def numbered(spark: SparkSession, nodes: DataFrame, tree: str, order: list[str])
     whole = Window.partitionBy(tree)
     before = F.coalesce(F.sum("rows").over(whole.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     runs = runs.select(F.col(tree).alias("_tree"), F.col("task").alias("_task"), (before - F.col("first")).alias("shift"),
-                       F.sum("rows").over(whole).alias("total"))
+                       F.sum("rows").over(whole).alias("total"))
     height = F.aggregate(
         F.sequence(F.lit(1), F.lit(20)), F.lit(0),
         lambda levels, k: levels + (F.pow(F.lit(float(FAN)), (k - 1).cast("double")) < F.col("total")).cast("int"),
-    )
+    )
     same = F.col(tree).eqNullSafe(F.col("_tree")) & (F.col("task") == F.col("_task"))
     return ranged.join(runs, same).select(*nodes.columns, (F.col("at") + F.col("shift")).alias("place"), height.alias("levels"))
 
@@ -122,7 +122,7 @@ def _tops(nodes: DataFrame) -> DataFrame:
         row = {
             "tree": rows["tree"][0].as_py(), "place": rows["place"][0].as_py() // BLOCK,
             "levels": rows["levels"][0].as_py() - levels, "digest": digest(last) if last else leaves[0],
-        }
+        }
         return pa.Table.from_pylist([row], rows.select(list(row)).schema)
 
     narrow = nodes.select("tree", "place", "levels", "digest", F.floor(F.col("place") / BLOCK).alias("block"))

@@ -127,7 +127,7 @@ def with_mix(docs: DataFrame, plan: MixPlan, seed: int = 17) -> tuple[DataFrame,
     return out.select(
         *docs.columns, name["topic"], F.col("_mix_w").alias(name["weight"]), F.col("_mix_p").alias(name["probability"]),
         (draw < F.col("_mix_p")).alias(name["taken"]),
-    ), name
+    ), name
 
 
 def sample_mix(docs: DataFrame, plan: MixPlan, seed: int = 17) -> DataFrame:

@@ -151,7 +151,7 @@ def _candidates(unique: DataFrame, rule: NearDuplicates) -> DataFrame:
                 "cell": pa.array([*cell.tolist(), *none], pa.int64()),
                 "tree": pa.array([*blank, *more[:, 0].tolist()], pa.int32()),
                 "start": pa.array([*blank, *(row.astype(">u4").tobytes() for row in more[:, 1:])], pa.binary()),
-            })
+            })
             seen += len(ids) - new
             before = [x[-rule.beside - 1 :] for x in (node, ids, sketch)]
 

@@ -80,7 +80,7 @@ def _spans(text: Column, pattern: str, kind: str, sure) -> Column:
         return F.struct(
             F.lit(KINDS.index(kind)).alias("kind"), (r["stop"] - F.length(m)).alias("start"), r["stop"].alias("stop"),
             checked.alias("sure"), features.alias("f"),
-        )
+        )
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     zipped = once(matches, lambda found: once(F.split(text, pattern, -1), lambda gaps: rows(found, gaps)))

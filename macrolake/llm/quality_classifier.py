@@ -53,7 +53,7 @@ def document_statistics(text: bytes) -> list[float]:
     return [
         *shares, float(np.log1p(n_words)), letters / some if n_words else 0.0, fresh / some,
         repeated / max(1, triples), line_copies / max(1, lines), n_words / max(1, lines),
-    ]
+    ]
 
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))

@@ -44,7 +44,7 @@ RULES = (
     Rule("shouting", bad="n_shout >= 3 AND 5 * n_shout > n_words"),
     Rule("plain_prose", good="n_stops > 0 AND 50 * n_symbols < n_words AND 50 * n_shout < n_words AND 5 * n_upper < word_chars"),
     Rule("few_repeats", good="n_words >= 40 AND n_symbols + n_shout = 0 AND n_dup_lines = 0 AND 50 * n_repeat_words < n_words"),
-)
+)
 
 
 def text_counts(text: bytes, repeat_width: int = 5) -> list[int]:
@@ -73,7 +73,7 @@ def text_counts(text: bytes, repeat_width: int = 5) -> list[int]:
     return [
         len(order), chars, plain, copies, int((covered.cumsum() > 0).sum()), lines, upper,
         text.count(b"!") + text.count(b"?"), text.count(b"."),
-    ]
+    ]
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))

@@ -42,7 +42,7 @@ def judged_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & (F.col("quality_probability") >= 0.5)).alias("kept"), "quality_probability", "votes",
-    )
+    )
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def token_totals(spark: SparkSession, folder: str, tokenizer: str | None = None,
     return counted.select(
         "doc_id", n_bytes.alias("n_bytes"), "t.n_tokens", (F.col("t.n_tokens") > limit).alias("over_limit"),
         "t.fitting_chars", "t.fitting_tokens",
-    )
+    )
 
 
 def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
@@ -108,7 +108,7 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32)
     return rows.select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))).alias("at", "c")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.rows).cast("long").alias("n"), "deviation",
         "c.whitened", "c.explained", F.lit(error).alias("identity_error"),
-    )
+    )
 
 
 def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,5 +123,5 @@ def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
     found = F.when(changed.isNull(), leaf).otherwise(record_digest([*map(F.col, fields), changed]))
     manifest = dataset_manifest(spark, docs.select("doc_id", "lang", leaf.alias("leaf"), found.alias("found")), "lang", "doc_id")
     result = manifest.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
-                             folded(F.col("found"), F.col("proof")).alias("folded_root"))
+                             folded(F.col("found"), F.col("proof")).alias("folded_root"))
     return result.withColumn("verified", F.col("folded_root") == F.col("root"))

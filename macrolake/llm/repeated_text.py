@@ -80,7 +80,7 @@ def _pack(batch: int, docs: list[tuple[int, int, np.ndarray]], width: int, bits:
         yield {
             "part": int(part), "batch": batch, "hashes": h.view(np.uint8).reshape(-1, 8)[:, :7].tobytes(), "places": _gaps(p),
             "ids": np.diff(ids[used], prepend=0).tobytes(), "sizes": np.diff((ends - sizes)[used], prepend=0).astype(np.int32).tobytes(),
-        }
+        }
 
 
 def _suffixes(docs: DataFrame, width: int, bits: int) -> DataFrame:

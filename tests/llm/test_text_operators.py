@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from macrolake.llm import (
     chat_formatting, components, decontamination, language_model, license_scan, mixing, near_duplicates, personal_data,
     quality_classifier, quality_rules, repeated_text,
-)
+)
 
 SPACE = re.compile("[\x20\x09-\x0d]+")
 
@@ -93,7 +93,7 @@ PERSONAL = [
     "write to ann.b@mail.example.com or a@b.c_d@e.f, x@y", "\U0001f600 at 10.0.0.255 and 1.2.3.256 and 1.2.3.4.5.6.7.8",
     "card 4111 1111 1111 1111, 4111111111111112 and 4111-1111-1111-1111 +1 (555) 010-9999.", "+12 34 +1 (222) 333-4444 a@b@c.de",
     "0010.001.1.1 " + "a@b.cd " * 900,
-]
+]
 
 
 def test_personal_data_matches_plain_patterns(documents, odd):

@@ -26,7 +26,7 @@ def length(vocabulary):
 
 #: Pieces of text made up for the test: words, contractions cut short, white space of all kinds, special strings, new letters.
 PIECES = ["a", "the", " ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "\x85", "'", "'re", "'s", "'ll", "v", "1", "23", ".", "!", "--",
-          "<|endoftext|>", "<|endof", "é", "数据", "\U0001f600", "՘", "ing", "tion", "<", "|>", " '", "I"]
+          "<|endoftext|>", "<|endof", "é", "数据", "\U0001f600", "՘", "ing", "tion", "<", "|>", " '", "I"]
 
 
 def test_every_prefix_has_the_count_of_its_own_encoding(vocabulary, length):
@@ -48,7 +48,7 @@ def test_stored_counts_answer_limits(spark, documents, odd, vocabulary, length):
     docs, steps = with_prefix_steps(documents([(i, t, "own") for i, t in enumerate(texts)], ", token_steps string"), vocabulary)
     assert steps == "token_steps_"
     rows = docs.select("doc_id", "text", tokens_before(steps, F.lit(5)).alias("start"), within_budget(F.col(steps), 7).alias("fit"),
-                       truncated(F.col("text"), F.col(steps), 7).alias("cut")).collect()
+                       truncated(F.col("text"), F.col(steps), 7).alias("cut")).collect()
     for row in rows:
         text = row.text or ""
         assert row.fit.n_tokens == length(text)

@@ -25,7 +25,7 @@ def rows():
 
 def plain(rows, weights):
     kept = [(i, np.array([*v, *[0.0] * (6 - len(v))], np.float32)) for i, v, _ in rows
-            if v is not None and None not in v and np.isfinite(v).all()]
+            if v is not None and None not in v and np.isfinite(v).all()]
     x = np.floor(np.array([v for _, v in kept], float) * 64).astype(int) + 1_000_000
     fit = x if weights == "counts" else np.unique(x, axis=0)
     values, vectors = np.linalg.eigh(np.cov(fit.T, bias=True))
