@@ -206,8 +206,8 @@ def step_name(number: int) -> str:
 
 def backfilled_fact(store: StateStore, initial: DataFrame) -> DataFrame:
     """The fact table after the last committed step (the initial table when none ran)."""
-    last = store.commits().orderBy(F.desc("step")).limit(1).collect()
-    return store.read_fact(last[0]["fact_path"]) if last else initial
+    last = store.last_commit()
+    return store.read_fact(last["fact_path"]) if last else initial
 
 
 # ---------------------------------------------------------------------------

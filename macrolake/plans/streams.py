@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macrolake.plans.loading import read_fact
 from macrolake.session import new_work_dir
-from macrolake.sources.tables import table_path
+from macrolake.sources.tables import read_table, table_path
 from macrolake.streaming import captures as cs
+from macrolake.streaming.gaps import GapWatch
 
 
 def _source(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +57,11 @@ def hourly_capture_counts_stream(spark: SparkSession, folder: str, root: str | N
     root = root or new_work_dir(spark, "hourly_counts")
     cs.hourly_counts(_source(spark, folder), f"{root}/counts", f"{root}/checkpoint")
     return cs.latest_hourly_counts(spark, f"{root}/counts")
+
+
+def capture_gap_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """For each midnight, the tracked series whose newest capture is older than their frequency allows."""
+    root = root or new_work_dir(spark, "capture_gaps")
+    watch = GapWatch(spark, read_table(spark, folder, "watchlist"), read_table(spark, folder, "series_meta"), f"{root}/state")
+    watch.run(_source(spark, folder), f"{root}/checkpoint")
+    return watch.alerts()

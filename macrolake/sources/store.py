@@ -10,9 +10,10 @@ shared file system (normally below ``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,16 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+def read_if_written(spark: SparkSession, read: Callable[[], DataFrame], schema: T.StructType) -> DataFrame:
+    """What ``read`` gives, or no rows if nothing has been written to its path yet. Other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class StateStore:
     """Versioned fact tables, an append-only quality log and commit markers under one root."""
 
@@ -67,10 +78,7 @@ class StateStore:
 
     def read_quality_log(self, committed_only: bool = True, batch: str | None = None) -> DataFrame:
         schema = T.StructType([*QUALITY_LOG.fields, T.StructField("batch", T.StringType())])
-        try:
-            log = self.spark.read.schema(schema).parquet(self.quality_log_path)
-        except AnalysisException:
-            log = self.spark.createDataFrame([], schema)
+        log = read_if_written(self.spark, lambda: self.spark.read.schema(schema).parquet(self.quality_log_path), schema)
         if batch is not None:
             log = log.where(F.col("batch") == batch)
         if committed_only:
@@ -90,7 +98,24 @@ class StateStore:
         )
 
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.commits_path}/*")
-        except AnalysisException:
-            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        read = self.spark.read.schema(_COMMIT_SCHEMA)
+        return read_if_written(self.spark, lambda: read.json(f"{self.commits_path}/*"), _COMMIT_SCHEMA)
+
+    def last_commit(self) -> Row | None:
+        last = self.commits().orderBy(F.desc("step")).limit(1).collect()
+        return last[0] if last else None
+
+    # other outputs of a step ---------------------------------------------
+    def write_step(self, rows: DataFrame, name: str, step: str) -> None:
+        """Write one step's rows of a table; a rerun of the step replaces its partial output."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/{name}/step={step}")
+
+    def read_step(self, name: str, step: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/step={step}")
+
+    def read_committed(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of a table from all committed steps."""
+        with_step = T.StructType([*schema.fields, T.StructField("step", T.StringType())])
+        read = self.spark.read.schema(with_step)
+        rows = read_if_written(self.spark, lambda: read.parquet(f"{self.root}/{name}"), with_step)
+        return rows.join(self.commits().select("step"), "step", "left_semi").select(*schema.fieldNames())

@@ -23,7 +23,6 @@ import datetime as dt
 import json
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,7 +36,7 @@ from macrolake.operators.staging import PASSED_FLAG
 from macrolake.plans.loading import quality_rows
 from macrolake.schemas import CAPTURE, FACT
 from macrolake.sources.buckets import BucketedTable
-from macrolake.sources.store import StateStore
+from macrolake.sources.store import StateStore, read_if_written
 
 ARRIVAL_ORDER = ["landed_ts", "capture_id", "position"]
 
@@ -202,34 +201,21 @@ class StreamLoader:
 
     def _last_commit(self) -> tuple[str, dict[str, str]] | None:
         """Name of the last committed step and the fact version of each bucket after it."""
-        last = self.store.commits().orderBy(F.desc("step")).limit(1).collect()
-        return (last[0]["step"], json.loads(last[0]["info"])["buckets"]) if last else None
-
-    def _read_committed(self, name: str, schema: T.StructType) -> DataFrame:
-        steps = self.store.commits().select(F.col("step"))
-        try:
-            df = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("step", T.StringType())])).parquet(
-                f"{self.root}/{name}"
-            )
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return df.join(steps, "step", "left_semi").select(*schema.fieldNames())
-
-    def _write(self, df: DataFrame, name: str, step: str) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/step={step}")
+        last = self.store.last_commit()
+        return (last["step"], json.loads(last["info"])["buckets"]) if last else None
 
     def current_fact(self) -> DataFrame:
         last = self._last_commit()
         return self.fact.read(last[1]) if last else self.initial_fact
 
     def applied_ids(self) -> DataFrame:
-        return self._read_committed("applied", T.StructType([T.StructField("capture_id", T.LongType())]))
+        return self.store.read_committed("applied", T.StructType([T.StructField("capture_id", T.LongType())]))
 
     def alerts(self) -> DataFrame:
-        return self._read_committed("alerts", ALERT)
+        return self.store.read_committed("alerts", ALERT)
 
     def regime_changes(self) -> DataFrame:
-        return self._read_committed("regime_changes", REGIME_CHANGE)
+        return self.store.read_committed("regime_changes", REGIME_CHANGE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         step = f"b{batch_id:012d}"
@@ -250,9 +236,9 @@ class StreamLoader:
         if touched or not last:
             current = self.fact.write(mg.merge_observations(base, elements, ARRIVAL_ORDER), step, current, touched)
         self.store.append_quality_log(quality_rows(arrivals, run_ts), step)
-        self._write(revision_alerts(base, elements), "alerts", step)
-        self._write(regime_changes(base, elements, self.targets), "regime_changes", step)
-        self._write(arrivals.select("capture_id"), "applied", step)
+        self.store.write_step(revision_alerts(base, elements), "alerts", step)
+        self.store.write_step(regime_changes(base, elements, self.targets), "regime_changes", step)
+        self.store.write_step(arrivals.select("capture_id"), "applied", step)
         self.store.commit(step, self.fact.root, "", "", {"batch_id": batch_id, "buckets": current})
         elements.unpersist()
         arrivals.unpersist()
@@ -339,10 +325,8 @@ def hourly_counts(source: DataFrame, sink_path: str, checkpoint: str, late_limit
 
 def latest_hourly_counts(spark: SparkSession, sink_path: str) -> DataFrame:
     """Current count per window: the row of the latest batch that updated it."""
-    try:
-        rows = spark.read.parquet(sink_path)
-    except AnalysisException:
-        return spark.createDataFrame([], "window_start timestamp, captures bigint, elements bigint")
+    schema = T.StructType.fromDDL("window_start timestamp, captures bigint, elements bigint, batch_id bigint")
+    rows = read_if_written(spark, lambda: spark.read.parquet(sink_path), schema)
     w = Window.partitionBy("window_start").orderBy(F.col("batch_id").desc())
     return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
         "window_start", "captures", "elements"
