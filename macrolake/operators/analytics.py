@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrolake.functions.numeric import exact_mean, percent_change
+from macrolake.functions.timeparts import utc_date
 from macrolake.operators.changes import series_order
 
 FREQUENCIES = ("daily", "weekly", "monthly", "quarterly", "annual")
@@ -309,6 +310,35 @@ def revision_summary(history: DataFrame) -> DataFrame:
     )
 
 
+def revision_lag_profile(history: DataFrame) -> DataFrame:
+    """Per series, by how many days after the observation date half, nine tenths and all revised values were final.
+
+    Each figure is a lag that occurs. Observations are first counted by series and lag, so a series has
+    no more rows to order than it has different lags.
+    """
+    last = history.groupBy("series_id", "observation_date").agg(
+        F.max("vintage").alias("vintages"), F.max_by("first_seen_ts", "vintage").alias("settled_ts")
+    )
+    lag = F.when(F.col("vintages") > 1, F.datediff(utc_date(F.col("settled_ts")), "observation_date").cast("long"))
+    counts = last.groupBy("series_id", lag.alias("lag")).agg(F.count("*").alias("n"))
+    series = Window.partitionBy("series_id")
+    revised = F.when(F.col("lag").isNotNull(), F.col("n"))
+    so_far = counts.select(
+        "*", F.sum(revised).over(series.orderBy("lag")).alias("settled"), F.sum(revised).over(series).alias("revised")
+    )
+
+    def within(percent: int) -> Column:
+        return F.min(F.when(F.col("settled") * 100 >= F.col("revised") * percent, F.col("lag")))
+
+    return so_far.groupBy("series_id").agg(
+        F.sum("n").alias("observations"),
+        F.coalesce(F.max("revised"), F.lit(0)).alias("revised_observations"),
+        within(50).alias("settled_50_days"),
+        within(90).alias("settled_90_days"),
+        within(100).alias("settled_all_days"),
+    )
+
+
 SEASONAL_PERIODS = {"monthly": 12, "quarterly": 4}
 
 

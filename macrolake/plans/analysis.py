@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from macrolake.operators import analytics as an
 from macrolake.operators import changes as ch
 from macrolake.operators import observations as ob
+from macrolake.operators import profiles as pr
+from macrolake.operators import withdrawals as wd
 from macrolake.operators.recession import TARGET_SERIES
-from macrolake.plans.loading import load_documents, quality_rows, read_captures
+from macrolake.plans.loading import load_documents, quality_rows, read_captures, read_fact
 from macrolake.plans.modelling import staged
 from macrolake.sources.tables import read_table
 
@@ -81,6 +83,26 @@ def revision_summary(spark: SparkSession, folder: str) -> DataFrame:
     return an.revision_summary(revision_history(spark, folder))
 
 
+def revision_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series, how long after the observation date its values stop being revised."""
+    return an.revision_lag_profile(revision_history(spark, folder))
+
+
+def withdrawn_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored values that the source's newest document no longer reports."""
+    return wd.withdrawn_observations(read_fact(spark, folder), read_captures(spark, folder))
+
+
+def regime_series_profile(spark: SparkSession, folder: str, target: str = TARGET_SERIES) -> DataFrame:
+    """How every series moved under each economic regime."""
+    return pr.regime_series_profile(staged(spark, folder), target)
+
+
+def constant_price_values(spark: SparkSession, folder: str, prices: str = pr.PRICE_SERIES) -> DataFrame:
+    """Every dollar series in constant prices."""
+    return pr.constant_price_values(staged(spark, folder), read_table(spark, folder, "series_meta"), prices)
+
+
 def seasonal_adjustment(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonally adjusted values of not-seasonally-adjusted monthly and quarterly series."""
     return an.seasonal_adjustment(staged(spark, folder), read_table(spark, folder, "series_meta"))

@@ -155,6 +155,11 @@ def capture_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     return cp.capture_redeliveries(read_table(spark, folder, "captures"))
 
 
+def landing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that only the landing listing or only the capture documents have."""
+    return cp.landing_reconciliation(read_table(spark, folder, "landing_listing"), read_table(spark, folder, "captures"))
+
+
 def raw_capture_scan(spark: SparkSession, folder: str, day: str = "2024-03-01") -> DataFrame:
     """One landing day's capture documents, newest version per listed key."""
     return cp.raw_capture_scan(read_table(spark, folder, "landing_listing"), read_table(spark, folder, "captures"), day)
