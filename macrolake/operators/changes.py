@@ -8,6 +8,8 @@ exchange and a single Window operator.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ CHANGES_COLUMNS = [
 ]
 
 
-def series_order(partition: str = "series_id", order: str = "observation_date"):
-    return Window.partitionBy(partition).orderBy(order)
+def series_order(by: Sequence[str] = ("series_id",), order: str = "observation_date"):
+    return Window.partitionBy(*by).orderBy(order)
 
 
 def trailing(window, rows: int):
@@ -44,9 +46,10 @@ def trailing(window, rows: int):
 
 
 def window_columns(value: Column, long_frame: int = LONG_FRAME, short_frame: int = SHORT_FRAME,
-                   year_lag: int = YEAR_LAG, month_lag: int = MONTH_LAG) -> dict[str, Column]:
+                   year_lag: int = YEAR_LAG, month_lag: int = MONTH_LAG,
+                   by: Sequence[str] = ("series_id",)) -> dict[str, Column]:
     """Lag and trailing-frame aggregates over the series order, all in one window spec."""
-    w = series_order()
+    w = series_order(by)
     long_w, short_w = trailing(w, long_frame), trailing(w, short_frame)
     return {
         "value_1yr_ago": F.lag(value, year_lag).over(w),

@@ -2,8 +2,8 @@
 
 A run is one ``run_ts``; every watch-list series takes part in every run. A
 reply succeeds when it has no error, a 2xx status and a body that is one JSON
-object. Bodies are parsed once into a VARIANT and the observation list is read
-against a declared element schema; observations are then filtered, sorted and
+object. Bodies are parsed once against a declared schema of the observation list,
+which skips all other keys; observations are then filtered, sorted and
 cut to the newest N with higher-order functions on the array, so no reply is
 ever exploded or shuffled element by element.
 """
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from macrolake.functions.keys import capture_key
 from macrolake.functions.parsing import is_missing
 from macrolake.functions.timeparts import utc_date
+from macrolake.schemas import STRICT_JSON
 
 # Request parameters of a capture run: first observation date kept (inclusive)
 # and how many of the newest observations each capture keeps.
 OBSERVATION_START = "2020-01-01"
 OBSERVATION_LIMIT = 100
 
-ELEMENTS_TYPE = "array<struct<date:string,value:string>>"
+ELEMENT_TYPE = "struct<date:string,value:string>"
+ELEMENTS_TYPE = f"array<{ELEMENT_TYPE}>"
 
 NO_RESPONSE = "no response"
 MALFORMED_BODY = "malformed body"
@@ -31,21 +33,22 @@ MALFORMED_BODY = "malformed body"
 def decode_bodies(responses: DataFrame) -> DataFrame:
     """Add ``parses``, ``has_observations`` and the declared-schema ``elements`` list.
 
-    ``parses`` is true for one well-formed JSON object and nothing after it.
-    ``elements`` is null unless the body has an ``observations`` array.
+    ``parses`` is true for one well-formed JSON object and nothing after it; of a key that it repeats,
+    the last value counts. ``elements`` is null unless the body has an ``observations`` array.
     """
     # as the only element of a list, since a parser stops after the first object of a plain text
-    variant = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    alone = F.size(F.try_variant_get(variant, "$", "array<variant>")) == 1
-    parses = F.coalesce(alone & F.schema_of_variant(F.try_variant_get(variant, "$[0]", "variant")).startswith("OBJECT"), F.lit(False))
-    as_list = F.try_variant_get(variant, "$[0].observations", "array<variant>")
-    elements = F.try_variant_get(variant, "$[0].observations", ELEMENTS_TYPE)
-    return responses.select(
-        "*",
-        parses.alias("parses"),
-        (parses & as_list.isNotNull()).alias("has_observations"),
-        F.when(parses & as_list.isNotNull(), elements).alias("elements"),
-    )
+    listed = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+
+    def observations(kind: str) -> tuple[Column, Column]:
+        objects = F.from_json(listed, f"array<struct<observations: {kind}>>", STRICT_JSON)
+        return (F.size(objects) == 1) & F.get(objects, 0).isNotNull(), F.get(objects, 0)["observations"]
+
+    alone, elements = observations(ELEMENTS_TYPE)
+    parses = F.coalesce(alone & F.rtrim("body", F.lit(" \t\r\n")).endswith("}"), F.lit(False))
+    # An element that is no object makes the typed list unreadable; only then is the list read element by element.
+    as_texts = F.transform(observations("array<string>")[1], lambda text: F.from_json(text, ELEMENT_TYPE, STRICT_JSON))
+    decoded = responses.select("*", parses.alias("parses"), F.when(parses, F.coalesce(elements, as_texts)).alias("elements"))
+    return decoded.select(*responses.columns, "parses", F.col("elements").isNotNull().alias("has_observations"), "elements")
 
 
 def describe_bodies(decoded: DataFrame) -> DataFrame:

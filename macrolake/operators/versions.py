@@ -34,3 +34,9 @@ def compare_versions(before: DataFrame, after: DataFrame, key: Sequence[str], co
                 changed.alias("changed_columns"))
         .where((F.col("change") == NEW) | (F.size("changed_columns") > 0))
     )
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables have the same rows, repeated ones as often, in any order."""
+    rows = a.withColumn("_n", F.lit(1)).unionByName(b.withColumn("_n", F.lit(-1)))
+    return rows.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty()

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macrolake.operators import activity as ac
 from macrolake.operators import analytics as an
 from macrolake.operators import changes as ch
 from macrolake.operators import observations as ob
@@ -103,6 +104,11 @@ def constant_price_values(spark: SparkSession, folder: str, prices: str = pr.PRI
     return pr.constant_price_values(staged(spark, folder), read_table(spark, folder, "series_meta"), prices)
 
 
+def activity_index(spark: SparkSession, folder: str, target: str = TARGET_SERIES) -> DataFrame:
+    """One index of economic activity from the monthly movements of all series."""
+    return ac.activity_index(an.monthly_rollup(staged(spark, folder)), target)
+
+
 def seasonal_adjustment(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonally adjusted values of not-seasonally-adjusted monthly and quarterly series."""
     return an.seasonal_adjustment(staged(spark, folder), read_table(spark, folder, "series_meta"))

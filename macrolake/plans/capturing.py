@@ -96,7 +96,11 @@ class CaptureRun:
         self.summaries_path = f"{landing_root.rstrip('/')}/summaries"
 
     def run(self, responses: DataFrame, watchlist: DataFrame) -> None:
-        outcomes = rs.response_outcomes(responses, watchlist)
+        # Replies are decoded once; documents and summaries both read the stored outcomes.
+        path = f"{new_work_dir(self.spark, 'outcomes')}/outcomes"
+        found = rs.response_outcomes(responses, watchlist)
+        found.write.parquet(path)
+        outcomes = self.spark.read.schema(found.schema).parquet(path)
         capture_json.add_captures(rs.capture_documents(outcomes).select(*DOCUMENT_COLUMNS), self.captures_path)
         capture_json.write_summaries(rs.run_summaries(outcomes).select(*SUMMARY_COLUMNS), self.summaries_path)
 

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macrolake.operators import history as hs
 from macrolake.operators import merge as mg
 from macrolake.operators import observations as ob
 from macrolake.functions.timeparts import utc_instant
@@ -264,6 +265,16 @@ def as_of_snapshot(spark: SparkSession, folder: str, as_of="2024-07-01 00:00:00"
     return mg.merge_observations(read_fact(spark, folder), batch, ["captured_ts", "capture_id", "position"])
 
 
+#: The UTC midnights that begin the months from 2024-02 to 2025-01.
+MONTH_ENDS = tuple(f"{2024 + m // 12}-{m % 12 + 1:02d}-01 00:00:00" for m in range(1, 13))
+
+
+def dashboard_history(spark: SparkSession, folder: str, instants: Sequence[str] = MONTH_ENDS) -> DataFrame:
+    """What the dashboard said about every series at each instant, from captures taken by then."""
+    batch = ob.loadable(ob.parsed_observations(read_captures(spark, folder)))
+    return hs.dashboard_history(read_fact(spark, folder), batch, instants)
+
+
 def load_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of a full backfill: files, rows loaded and skipped, fact rows after the day."""
     return load_totals(read_fact(spark, folder), load_documents(read_captures(spark, folder)))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+# Options for reading JSON by the letter of its standard.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Stored observation values: exact decimals, so thresholds and ties are repeatable.
 VALUE_TYPE = T.DecimalType(20, 6)
 
