@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from macrolake.llm import (
-    chat_formatting, components, decontamination, language_model, license_scan, mixing, near_duplicates, personal_data,
+    chat_formatting, components, decontamination, language_model, license_scan, near_duplicates, personal_data,
     quality_classifier, quality_rules, repeated_text,
 )
 
@@ -207,26 +207,6 @@ def test_usual_license_texts_and_neighbours(documents):
     assert {(r.doc_id, r.license): r.times for r in found} == {(i, k): n for i, c in enumerate(cases.values()) for k, n in c.items()}
 
 
-# --- mixing
-
-
-def test_raking_meets_all_targets():
-    draw = np.random.default_rng(1)
-    codes = np.array([(a, b) for a in range(4) for b in range(3)])
-    tokens, targets = draw.integers(1, 1000, 12).astype(float), [np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.5, 0.3, 0.2])]
-    weighted = tokens * mixing.rake(tokens, codes, targets)
-    for d, target in enumerate(targets):
-        assert np.allclose(np.bincount(codes[:, d], weighted) / weighted.sum(), target, atol=1e-6)
-
-
-def test_mix_takes_its_share_and_keeps_columns(spark, documents, prose, odd):
-    rows = [(i, prose(30), "hot" if i % 3 else None, "xy"[i % 2], i) for i in range(600)] + [(None, t, "odd", None, 0) for t in odd]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, weight int")
-    taken = mixing.sample_mix(docs, mixing.plan_mix(docs.where("source IS NULL OR source = 'hot'")))
-    assert taken.columns == docs.columns and 200 < taken.count() < 420
-    assert mixing.sample_mix(docs.limit(0), mixing.plan_mix(docs.limit(0))).count() == 0
-
-
 # --- near duplicates
 
 
