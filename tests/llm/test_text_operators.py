@@ -107,6 +107,36 @@ def test_personal_data_matches_plain_patterns(documents, odd):
         assert r.n_email == sum(s.startswith("email") for s in expected)
 
 
+def test_spans_that_strict_patterns_miss(documents, prose):
+    """Made-up numbers: side by side, behind other numbers or without a country code; others only look similar."""
+    draw = random.Random(3)
+
+    def card():
+        digits = "".join(draw.choice("0123456789") for _ in range(15))
+        return next(digits + d for d in "0123456789" if luhn(digits + d))
+
+    def not_card():
+        good = card()
+        return good[:-1] + str((int(good[-1]) + draw.randint(1, 9)) % 10)
+
+    phone = lambda: f"({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}"
+    address = lambda: ".".join(str(draw.randint(0, 255)) for _ in range(4))
+    usual = [lambda: card(), not_card, lambda: f"+1 {phone()}", address, lambda: f"{draw.randint(1, 9)}.{draw.randint(10, 99)}", lambda: "ann@mail.example.org"]
+    texts = [f"{prose(5)} {draw.choice(usual)()} {prose(5)}" for _ in range(1500)]
+    a, b, p, q, host = card(), card(), phone(), phone(), address()
+    missed = {
+        f"x {a} {b} y": [a, b], f"x {not_card()} {a} y": [a], f"call +1 {p} {host} now": [f"+1 {p}", host], f"call {q} now": [q],
+        f"{prose(3)} {not_card()} {not_card()} y": [], "version 1.22.333 of 2024-01-02 12 34 56 78": [], "at josé@exämple.org ok": ["josé@exämple.org"],
+    }
+    docs = documents([*texts, *missed])
+    found = {r.doc_id: r for r in personal_data.personal_data_report(docs, personal_data.fit_span_model(docs)).collect()}
+    for i, (text, expected) in enumerate(missed.items(), len(texts)):
+        spans = [s.split(":") for s in found[i].spans.split(",") if s]
+        assert sorted(text[int(start) : int(end)] for _, start, end in spans) == sorted(expected), text
+    added = sum(len(set(found[i].spans.split(",")) - {*plain_spans(t), ""}) for i, t in enumerate(texts))
+    assert added <= 3  # among 1,500 texts whose personal data the strict patterns find
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     docs = spark.createDataFrame([(1, "mail ann@mail.example.com, call +1 (555) 010-9999!", 3), (2, None, 4)], "doc_id int, text string, spans int")
     clean = personal_data.redact(docs, personal_data.fit_span_model(docs)).orderBy("doc_id").collect()
