@@ -115,6 +115,21 @@ class ItemIndex:
         return [(self.ids[i], *found) for i, found in sorted(best.items())]
 
 
+@dataclass(frozen=True)
+class ShortItems:
+    """Items too short for shares of words to mean anything: found only where all their words stand in a row."""
+
+    by_start: dict[tuple, list[tuple[int, list[bytes]]]]
+
+    def find(self, text: str | None, overlap: float) -> list[tuple[int, None, float, float]]:
+        """As for an index; an exact copy has all of question and answer, and no score."""
+        words, found = plain_words(text), set()
+        for at, start in enumerate(zip(words, words[1:], words[2:])):
+            if start in self.by_start:
+                found.update(item for item, own in self.by_start[start] if words[at : at + len(own)] == own)
+        return [(item, None, 1.0, 1.0) for item in sorted(found)]
+
+
 def build_index(items: list[tuple[int, str]], least_share: float = 0.5) -> ItemIndex:
     """Index items by (id, text). The last quarter of an item's words is its answer, the rest its question.
 
@@ -145,22 +160,31 @@ def build_index(items: list[tuple[int, str]], least_share: float = 0.5) -> ItemI
     return ItemIndex([i for i, _ in items], parts, [len(x) for x in words], least, number, bound, postings, np.array(sorted(triples)))
 
 
-def item_indexes(benchmark: DataFrame, least_words: int = 8, block_words: int = 2_000_000) -> Iterator[ItemIndex]:
+def item_indexes(benchmark: DataFrame, least_words: int = 8, block_words: int = 2_000_000) -> Iterator[ItemIndex | ShortItems]:
     """Indexes over blocks of items with at most about `block_words` words, which bounds what a task holds.
 
-    Items with a null id or fewer than `least_words` words are too short to tell a copy from chance and match nothing.
+    Items with fewer than `least_words` words are found by exact copies only. Items with a null id match nothing, nor do
+    those of one or two words, which stand in clean texts as well.
     """
-    block, size = [], 0
+    block, short, size = [], {}, 0
     for row in benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator():
-        n = len(plain_words(row["text"]))
-        if n >= least_words:
+        words = plain_words(row["text"])
+        if len(words) >= least_words:
             block.append((row["item_id"], row["text"]))
-            size += n
+        elif len(words) > 2:
+            short.setdefault(tuple(words[:3]), []).append((row["item_id"], words))
+        size += len(words)
         if size >= block_words:
-            yield build_index(block)
-            block, size = [], 0
+            yield from _indexes(block, short)
+            block, short, size = [], {}, 0
+    yield from _indexes(block, short)
+
+
+def _indexes(block: list[tuple[int, str]], short: dict) -> Iterator[ItemIndex | ShortItems]:
     if block:
         yield build_index(block)
+    if short:
+        yield ShortItems(short)
 
 
 def items_found(text: Column, benchmark: DataFrame, overlap: float = 0.6) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macrolake.llm.boosting import Forest, fit_forest
+from macrolake.llm.hashing import WordHashes, window_hashes
 from macrolake.llm.text import as_bytes, pieces
 
 _BYTES = np.arange(256)
@@ -32,33 +33,41 @@ BYTE_GROUPS = {
 STATISTICS = [*BYTE_GROUPS, "log_words", "word_bytes", "new_words", "repeated_triples", "repeated_lines", "line_words"]
 
 
-def document_statistics(text: bytes) -> list[float]:
-    """The statistics of one text, in the order of STATISTICS; all are 0 for an empty text."""
-    counts, n_words, fresh, triples, repeated, lines, line_copies = np.zeros(256), 0, 0, 0, 0, 0, 0
+def _copies(hashes: np.ndarray) -> int:
+    """How many of some hashes repeat another one."""
+    return len(hashes) - len(np.unique(hashes))
+
+
+def document_statistics(text: bytes, words: WordHashes | None = None) -> list[float]:
+    """The statistics of one text, in the order of STATISTICS; all are 0 for an empty text.
+
+    A long text is split piece by piece, but words, triples and lines are compared over all of it, by their hashes.
+    """
+    words, counts, parts = words or WordHashes(), np.zeros(256), []
     for piece in pieces(text):
         counts += np.bincount(np.frombuffer(piece, np.uint8), minlength=256)
-        words = piece.split()
-        n_words += len(words)
-        fresh += len(set(words))
-        windows = max(0, len(words) - 2)
-        triples += windows
-        repeated += windows - len(set(zip(words, words[1:], words[2:])))
-        rows = [x for x in piece.split(b"\n") if x]
-        lines += len(rows)
-        line_copies += len(rows) - len(set(rows))
+        parts.append(words.of(piece.split()))
+    found = np.concatenate(parts)
+    triples = window_hashes(found, 3)
+    lines = np.array([hash(x) for x in text.split(b"\n") if x], np.int64)
     size = max(1.0, counts.sum())
     shares = [float(counts[group].sum()) / size for group in BYTE_GROUPS.values()]
     letters = size - float(counts[BYTE_GROUPS["space"]].sum())
-    some = max(1, n_words)
+    n_words, some, n_lines = len(found), max(1, len(found)), max(1, len(lines))
     return [
-        *shares, float(np.log1p(n_words)), letters / some if n_words else 0.0, fresh / some,
-        repeated / max(1, triples), line_copies / max(1, lines), n_words / max(1, lines),
+        *shares, float(np.log1p(n_words)), letters / some if n_words else 0.0, (n_words - _copies(found)) / some,
+        _copies(triples) / max(1, len(triples)), _copies(lines) / n_lines, n_words / n_lines,
     ]
 
 
+def _all_statistics(texts: pa.Array) -> list[list[float]]:
+    words = WordHashes()
+    return [document_statistics(t, words) for t in as_bytes(texts)]
+
+
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def _statistics(texts: pa.Array) -> pa.Array:
-    return pa.array([document_statistics(t) for t in as_bytes(texts)], pa.list_(pa.float64()))
+    return pa.array(_all_statistics(texts), pa.list_(pa.float64()))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Forest:
@@ -88,7 +97,7 @@ def quality_score(text: Column, model: Forest) -> Column:
 
     @F.arrow_udf(T.DoubleType())
     def score(texts: pa.Array) -> pa.Array:
-        x = np.array([document_statistics(t) for t in as_bytes(texts)], float).reshape(len(texts), len(STATISTICS))
+        x = np.array(_all_statistics(texts), float).reshape(len(texts), len(STATISTICS))
         return pa.array(model.probability(x), pa.float64())
 
     return score(text)

@@ -156,6 +156,27 @@ def test_contaminated_documents_are_found_whole_or_not_at_all(spark, documents,
     assert decontamination.contaminated_documents(documents(texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_by_exact_copies(spark, documents, prose):
+    items = ["Who wrote it? Ann", "Who wrote it, and when? 1912", "Ann did"]
+    benchmark = spark.createDataFrame([*enumerate(items), (3, prose(40))], "item_id bigint, text string")
+    texts = [f"{prose(9)} who wrote it -- ANN! {prose(9)}", "who wrote it", "x who wrote it and when 1912", f"who wrote it and {prose(9)} Ann did", "who wrote it ann who wrote it ann"]
+    found = decontamination.contaminated_documents(documents(texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.question, r.answer) for r in found} == {(0, 0, 1, 1), (2, 1, 1, 1), (4, 0, 1, 1)} and len(found) == 3
+
+
+def test_the_gate_before_the_search_loses_nothing(prose, monkeypatch):
+    draw = random.Random(4)
+    items = [(i, prose(10 + i)) for i in range(60)]
+    index = decontamination.build_index(items)
+    texts = []
+    for _ in range(150):  # copies with more and more changed words
+        words, wrong = draw.choice(items)[1].split(), draw.random() / 2
+        texts.append(f"{prose(60)} {' '.join('other' if draw.random() < wrong else w for w in words)} {prose(60)}")
+    gated = [index.find(t, 0.6) for t in texts]
+    monkeypatch.setattr(decontamination.ItemIndex, "known_triples", lambda self, terms: np.arange(len(terms) + 1))
+    assert gated == [index.find(t, 0.6) for t in texts] and 20 < sum(map(bool, gated)) < 150
+
+
 def test_block_max_search_equals_scoring_every_item(prose):
     items = [(i, prose(20 + i % 30)) for i in range(150)]
     index = decontamination.build_index(items, least_share=0.2)
@@ -172,6 +193,18 @@ def test_block_max_search_equals_scoring_every_item(prose):
 # --- quality
 
 
+def test_statistics_cover_a_long_text_as_a_whole(prose):
+    for text in (prose(50) + "\n" + prose(20), (prose(3000) + "\n") * 120, "\n", "a", ""):
+        words, lines = text.split(), [x for x in text.split("\n") if x]
+        triples = list(zip(words, words[1:], words[2:]))
+        found = dict(zip(quality_classifier.STATISTICS, quality_classifier.document_statistics(text.encode())))
+        assert math.isclose(found["new_words"], len(set(words)) / max(1, len(words)))
+        assert math.isclose(found["repeated_triples"], 1 - len(set(triples)) / len(triples) if triples else 0, abs_tol=1e-12)
+        assert math.isclose(found["repeated_lines"], 1 - len(set(lines)) / len(lines) if lines else 0, abs_tol=1e-12)
+        assert math.isclose(found["line_words"], len(words) / max(1, len(lines)))
+    assert len((prose(3000) + "\n") * 120) > 2 << 20
+
+
 def test_quality_classifier_on_held_out_rows(spark, documents, prose, odd):
     texts = [prose(60) if i % 3 else prose(60).upper().replace(" ", "!! ") for i in range(300)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(200)] + [(None, 1), (5, None)], "doc_id bigint, quality int")
