@@ -132,8 +132,11 @@ def _later_suffixes(packs: pa.Table) -> pa.Table:
         lead = np.maximum.accumulate(np.where(first, np.arange(len(h)), 0))
         later = (doc != doc[lead]) | (start != start[lead])
         place, batch = place[later], batch[later]
-        for b in np.unique(batch):
-            out.append({"batch": int(b), "places": _gaps(np.sort(place[batch == b])), "docs": None})
+        order = np.lexsort((place, batch))
+        place, batch = place[order], batch[order]
+        numbers, begins = np.unique(batch, return_index=True)
+        for b, own in zip(numbers.tolist(), np.split(place, begins[1:])):
+            out.append({"batch": b, "places": _gaps(own), "docs": None})
     return pa.Table.from_pylist(out, pa.schema([("batch", pa.int64()), ("places", pa.binary()), ("docs", pa.binary())]))
 
 
@@ -144,9 +147,10 @@ def _marks(width: int):
         ids, keys, sizes = np.frombuffer(table, np.int64).reshape(3, -1)
         edge = np.zeros(int(sizes.sum()) + 1, np.int32)
         for x in hits["places"].to_pylist():
+            # each group has few places here, and none of them twice, so only those are touched
             place = _places(x)
-            edge += np.bincount(place, minlength=len(edge)).astype(np.int32)
-            edge -= np.bincount(place + width, minlength=len(edge)).astype(np.int32)
+            edge[place] += 1
+            edge[place + width] -= 1
         gone = (edge.cumsum() > 0)[:-1]
         rows, begin = [], 0
         for doc_id, key, size in zip(ids.tolist(), keys.tolist(), sizes.tolist()):

@@ -4,9 +4,11 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from macrolake.llm import (
@@ -374,3 +376,15 @@ def test_repeated_text_equals_a_plain_search(spark, documents, prose, odd):
 def test_long_gaps_between_places_survive_packing():
     places = np.array([0, 5, 65_535 + 5, 400_000, 400_001])
     assert repeated_text._places(repeated_text._gaps(places)).tolist() == places.tolist()
+
+
+def test_marking_repeats_takes_time_by_their_number_not_by_groups():
+    words, width, groups = 1_500_000, 20, 4_000
+    docs = np.array([7, 1, words], np.int64).tobytes()
+    places = np.arange(groups * 3).reshape(groups, 3) * 100
+    rows = [{"places": repeated_text._gaps(p), "docs": None} for p in places] + [{"places": b"", "docs": docs}]
+    hits = pa.Table.from_pylist(rows, pa.schema([("places", pa.binary()), ("docs", pa.binary())]))
+    start = time.process_time()
+    (found,) = repeated_text._marks(width)(hits).to_pylist()
+    assert time.process_time() - start < 3
+    assert found["runs"] == [x for p in places.ravel().tolist() for x in (p, p + width)]
