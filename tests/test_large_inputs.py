@@ -66,6 +66,19 @@ def test_vintages_equal_a_plain_replay(spark):
     assert got == expected
 
 
+def test_copies_are_compared_in_every_column_without_a_join(spark):
+    elements = [("2024-01-01", None)]
+    pairs = [
+        (document(1, elements), document(1, elements)),
+        (document(2, elements), document(2, [("2024-01-01", "null")])),
+        (document(3, elements, name=None, key="x"), document(3, elements, name="x", key=None)),
+        (document(4, elements), document(4, elements)[:8] + (START,)),
+    ]
+    found = captures.capture_redeliveries(spark.createDataFrame([d for p in pairs for d in p] + [document(5, [])], CAPTURE))
+    assert "Join" not in plan(found)
+    assert {r.capture_id: (r.copies, r.identical) for r in found.collect()} == {1: (2, True), 2: (2, False), 3: (2, False), 4: (2, False)}
+
+
 def test_landed_documents_take_little_space(spark, tmp_path):
     days = [(str(dt.date(2023, 1, 1) + dt.timedelta(days=n)), str(n)) for n in range(100)]
     rows = spark.createDataFrame([document(n, days) for n in range(50)], CAPTURE)
