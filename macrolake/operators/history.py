@@ -38,7 +38,7 @@ def dashboard_history(fact: DataFrame, batch: DataFrame, instants: Sequence[str]
     times = F.array(*[utc_instant(t) for t in sorted(instants)])
     # the first instant that knows an element
     first = F.size(F.filter(times, lambda t: t < F.col("captured_ts")))
-    loaded = batch.groupBy(*KEY, first.alias("first")).agg(
+    loaded = batch.repartition(*KEY).groupBy(*KEY, first.alias("first")).agg(
         F.max_by("value", F.struct("captured_ts", "capture_id", "position")).alias("value"), F.lit(True).alias("passed")
     )
     passed = F.coalesce(F.col("quality_flag") == F.lit(PASSED_FLAG), F.lit(False))
