@@ -52,7 +52,8 @@ def capture_source(spark: SparkSession, path: str, max_files_per_trigger: int |
 def first_arrivals(batch: DataFrame) -> DataFrame:
     """Each capture id once, at its earliest landing in the batch."""
     w = Window.partitionBy("capture_id").orderBy("landed_ts")
-    return batch.withColumn("_arrival", F.row_number().over(w)).where(F.col("_arrival") == 1).drop("_arrival")
+    # dealt first, so that no task sorts all documents of the files that it reads
+    return batch.repartition("capture_id").withColumn("_arrival", F.row_number().over(w)).where(F.col("_arrival") == 1).drop("_arrival")
 
 
 # ---------------------------------------------------------------------------
