@@ -11,7 +11,8 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from macrolake.operators import analytics, captures, merge, observations
-from macrolake.schemas import CAPTURE
+from macrolake.plans import loading
+from macrolake.schemas import CAPTURE, FACT
 from macrolake.sources import capture_json
 
 DAY = dt.date(2024, 3, 1)
@@ -86,3 +87,59 @@ def test_landed_documents_take_little_space(spark, tmp_path):
     text = rows.select(F.sum(F.length(F.to_json(F.struct(*rows.columns))))).first()[0]
     assert sum(f.stat().st_size for f in pathlib.Path(tmp_path).rglob("part-*")) * 5 < text
     assert capture_json.read_captures(spark, str(tmp_path / "captures"), CAPTURE).count() == 50
+
+
+ORDER = ["captured_ts", "capture_id"]
+
+
+def drawn_documents(seed, count=60):
+    """Documents invented for the test, most of which repeat the one before; some list a date twice or can't be loaded."""
+    draw = random.Random(seed)
+    elements, docs = {f"2024-0{m}-01": "1" for m in range(1, 6)}, []
+    for number in range(count):
+        elements[draw.choice(list(elements))] = draw.choice(["1", "1.0", "2", ".", None, "x"])
+        listed = list(elements.items())
+        if draw.random() < 0.15:
+            listed += [(draw.choice(list(elements)), "3"), ("2024-1-1", "5"), (None, "6")]
+        docs.append(document(number * 37, listed))
+    return docs + docs[::7]  # delivered again
+
+
+def test_what_neighbouring_documents_repeat_is_compared_only_at_its_ends(spark):
+    rows = spark.createDataFrame([document(n, [("2024-01-01", "4.2"), ("2024-02-01", "5")]) for n in range(30)], CAPTURE)
+    assert observations.turning_elements(rows, ORDER).count() == 4
+    history = analytics.revision_history(observations.turning_elements(rows, ORDER)).collect()
+    assert [(r.vintage, r.captures) for r in history] == [(1, 30)] * 2
+
+
+def test_leaving_out_repeated_elements_changes_no_vintage_and_no_merge(spark):
+    for seed in range(4):
+        rows = spark.createDataFrame(drawn_documents(seed), CAPTURE)
+        every, turning = observations.loadable_elements(rows), observations.turning_elements(rows, ORDER)
+        assert turning.count() < every.count()
+        assert sorted(analytics.revision_history(turning).collect()) == sorted(analytics.revision_history(every).collect())
+        fact = spark.createDataFrame([("RATE", dt.date(2024, 1, 1), Decimal(9), DAY, START, False, None)], FACT)
+        merged = [sorted(merge.merge_observations(fact, e, [*ORDER, "position"]).collect(), key=str) for e in (every, turning)]
+        assert merged[0] == merged[1]
+
+
+def test_change_counts_equal_a_replay_of_the_days(spark):
+    docs = [d[:3] + (DAY + dt.timedelta(days=n),) + d[4:] for n, d in enumerate(drawn_documents(5)[:60])]
+    rows = spark.createDataFrame(docs, CAPTURE)
+    state, expected = {"2024-01-01": Decimal(9)}, {}
+    for doc in docs:
+        loaded = {e[2]: Decimal(e[3]) for e in doc[6] if e[2] and len(e[2]) == 10 and e[3] not in (None, ".", "x")}
+        inserted = sum(d not in state for d in loaded)
+        revised = sum(d in state and state[d] != v for d, v in loaded.items())
+        expected[doc[3]] = (inserted, revised, len(loaded) - inserted - revised)
+        state |= loaded
+    fact = spark.createDataFrame([("RATE", dt.date(2024, 1, 1), Decimal(9), DAY, START, False, None)], FACT)
+    found = loading.load_change_counts(fact, loading.load_documents(rows))
+    assert {r.load_date: (r.inserted, r.revised, r.rewritten) for r in found.collect()} == expected
+    assert "SortAggregate" not in plan(merge.day_changes(fact, loading.load_batch(rows), "captured_date", "position"))
+
+
+def test_the_quality_log_shuffles_no_lists(spark):
+    rows = spark.createDataFrame([document(1, [("2024-01-01", "4.2")])], CAPTURE)
+    text = plan(loading.quality_rows(loading.load_documents(observations.with_load_counts(rows)), START))
+    assert "observations" not in text[:text.index("Exchange")]
