@@ -225,10 +225,8 @@ class StreamLoader:
             return
         # The batch feeds five outputs; keep it for their duration instead of recomputing it.
         arrivals = first_arrivals(batch).join(self.applied_ids(), "capture_id", "left_anti").persist()
-        parsed = ob.parse_elements(ob.flatten_captures(arrivals, keep=("landed_ts",)))
-        elements = (
-            ob.loadable(parsed).select(*mg.KEY, "value", "captured_date", "captured_ts", *ARRIVAL_ORDER).persist()
-        )
+        turning = ob.turning_elements(arrivals, ["landed_ts", "capture_id"], keep=("landed_ts",))
+        elements = turning.select(*mg.KEY, "value", "captured_date", "captured_ts", *ARRIVAL_ORDER).persist()
         run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         # The first batch stores the whole table; later ones read and write only the buckets of their series.
         current = last[1] if last else {}
