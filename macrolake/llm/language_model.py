@@ -9,19 +9,19 @@ what the model expected, and moves the weights by it.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolake.llm.hashing import mixed
-from macrolake.llm.text import as_bytes, stored
+from macrolake.llm.text import stored
 
 #: Word groups by first letters, contexts that describe them, classes, and hashed rows of weights.
 GROUPS, CONTEXTS, CLASSES, ROWS = 1024, 64, 16, 1 << 15
@@ -30,32 +30,40 @@ FREQUENT, UNSEEN = 200_000, 0.1
 #: The token after the last word of a text, and before its first.
 END = b""
 _BLOCK = 1 << 10
-_SLICE = 1 << 17
+#: Bytes of text that are split at once, and tokens whose chances are.
+_TEXT, _SLICE = 1 << 23, 1 << 15
 
 
-class Vocabulary(dict):
-    """Numbers words as they come, with their hash, group and logarithm of count (NaN if it isn't known here)."""
+@dataclass(frozen=True)
+class Tokens:
+    """Tokens of several texts end to end: their distinct `words`, each token's place among those, and where texts begin."""
+
+    words: pa.Array
+    numbers: np.ndarray
+    first: np.ndarray
 
-    def __init__(self, log_counts: dict[bytes, float] | None = None, most: int = 500_000):
-        super().__init__()
-        self.log_counts, self.most = log_counts or {}, most
-        self.code, self.group, self.log = np.empty(most, np.uint64), np.empty(most, np.int64), np.empty(most)
+    def codes(self) -> np.ndarray:
+        """The hash of each distinct word."""
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.words.to_pylist()), np.uint64, len(self.words))
 
-    def __missing__(self, word: bytes) -> int:
-        n = self[word] = len(self)
-        self.code[n] = xxhash.xxh3_64_intdigest(word)
-        self.group[n] = group_of(word)
-        self.log[n] = self.log_counts.get(word, np.nan)
-        return n
+    def groups(self) -> np.ndarray:
+        """The group of each distinct word."""
+        starts = pc.binary_slice(self.words, 0, 2).dictionary_encode()
+        return np.fromiter(map(group_of, starts.dictionary.to_pylist()), np.int64)[starts.indices.to_numpy()]
 
-    def tokens(self, text: bytes) -> tuple[list[bytes], np.ndarray]:
-        """The tokens of a text and their numbers, which hold until the next call."""
-        words = [*text.lower().split(), END]
-        if len(self) + len(words) > self.most:
-            self.clear()
-            if len(words) > self.most:
-                self.__init__(self.log_counts, len(words))
-        return words, np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+def tokens_of(texts: pa.Array) -> Iterator[Tokens]:
+    """The tokens of all texts in order, some megabytes of whole texts at a time. A null text is empty."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), pa.scalar("", pa.large_string()))
+    part = np.cumsum(pc.binary_length(texts).to_numpy()) // _TEXT
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(texts)]):
+        plain = pc.ascii_trim_whitespace(pc.ascii_lower(texts.slice(start, end - start)))
+        # splitting gives an empty word after the last space, which is the end token
+        spaced = pc.binary_join_element_wise(plain, *(pa.scalar(x, plain.type) for x in (" ", "")))
+        lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(plain, ""), plain, spaced))
+        encoded = lists.values.dictionary_encode()
+        yield Tokens(encoded.dictionary.cast(pa.large_binary()), encoded.indices.to_numpy(), lists.offsets.to_numpy()[:-1].astype(np.int64))
 
 
 def group_of(word: bytes) -> int:
@@ -67,24 +75,27 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("word", pa.binary()), ("cell", pa.int64()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, words, cells = Vocabulary(), Counter(), np.zeros(GROUPS * CONTEXTS, np.int64)
+        held, size, cells = [], 0, np.zeros(GROUPS * CONTEXTS, np.int64)
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            rows = list(words.items())
-            for k in range(0, len(rows), 50_000):
-                w, n = zip(*rows[k : k + 50_000])
-                yield pa.RecordBatch.from_arrays([pa.array(w, pa.binary()), pa.array(map(group_of, w), pa.int64()), pa.array(n, pa.int64())], schema=schema)
-            words.clear()
+        def summed() -> pa.Table:
+            return pa.concat_tables(held).group_by(["word", "cell"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "cell", "n"])
 
         for batch in batches:
-            for text in as_bytes(batch["text"]):
-                tokens, numbers = vocabulary.tokens(text)
-                words.update(tokens)
-                group = vocabulary.group[numbers]
-                cells += np.bincount(group[1:] * CONTEXTS + group[:-1] % CONTEXTS, minlength=len(cells))
-                if len(words) > 1_000_000:
-                    yield from flush()
-        yield from flush()
+            for tokens in tokens_of(batch["text"]):
+                own = tokens.groups()
+                group = own[tokens.numbers]
+                cell = group[1:] * CONTEXTS + group[:-1] % CONTEXTS
+                cells += np.bincount(np.delete(cell, tokens.first[1:] - 1), minlength=len(cells))
+                held.append(pa.table({"word": tokens.words, "cell": own, "n": np.bincount(tokens.numbers, minlength=len(own))}))
+                size += len(own)
+                if size > 2_000_000:
+                    held = [summed()]
+                    size = len(held[0])
+                    if size > 1_000_000:
+                        yield from held[0].cast(schema).to_batches(50_000)
+                        held, size = [], 0
+        if held:
+            yield from summed().cast(schema).to_batches(50_000)
         cell = np.flatnonzero(cells)
         yield pa.RecordBatch.from_arrays([pa.nulls(len(cell), pa.binary()), pa.array(cell), pa.array(cells[cell])], schema=schema)
 
@@ -133,25 +144,20 @@ class LanguageModel:
         both = mixed(one * np.uint64(3) + mixed(two))
         return np.stack([mixed(one + np.uint64(1)), mixed(two + np.uint64(2)), both]) % np.uint64(ROWS)
 
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        """What speaks for each class, a row for each class and a column for each token; the greatest of a token is 0."""
+        margin = self.weights.take(rows[0], 0)
+        margin += self.weights.take(rows[1], 0)
+        margin += self.weights.take(rows[2], 0)
+        margin = np.ascontiguousarray(margin.T)  # numpy is slow at rows as short as the classes
+        margin += self.bias[:, None]
+        margin -= margin.max(0)
+        return margin
+
     def class_chances(self, rows: np.ndarray) -> np.ndarray:
-        margin = self.bias + self.weights[rows[0]] + self.weights[rows[1]] + self.weights[rows[2]]
-        margin -= margin.max(1, keepdims=True)
-        np.exp(margin, out=margin)
-        return margin / margin.sum(1, keepdims=True)
-
-
-def _streams(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Hashes and groups of the tokens of several texts at once, and where each text begins."""
-    held, size = [], 0
-    for text in as_bytes(batch["text"]):
-        _, numbers = vocabulary.tokens(text)
-        held.append((vocabulary.code[numbers], vocabulary.group[numbers]))
-        size += len(numbers)
-        if size > _SLICE:
-            yield *map(np.concatenate, zip(*held)), np.cumsum([0, *(len(c) for c, _ in held[:-1])])
-            held, size = [], 0
-    if held:
-        yield *map(np.concatenate, zip(*held)), np.cumsum([0, *(len(c) for c, _ in held[:-1])])
+        chance = np.exp(self.margins(rows))
+        chance /= chance.sum(0)
+        return chance.T
 
 
 def _sums(rows: DataFrame, *keys: str) -> DataFrame:
@@ -168,18 +174,20 @@ def _updated(docs: DataFrame, model: LanguageModel, prior: float = 4.0) -> Langu
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, vocabulary = shared.value, Vocabulary()
-        sums = np.zeros((2, ROWS * CLASSES))
-        lanes = np.arange(CLASSES)
+        model = shared.value
+        seen, expected = np.zeros(ROWS * CLASSES), np.zeros((CLASSES, ROWS))
         for batch in batches:
-            for code, group, first in _streams(batch, vocabulary):
-                rows, own = model.features(code, first).astype(np.int64), model.classes[group]
+            for tokens in tokens_of(batch["text"]):
+                rows = model.features(tokens.codes()[tokens.numbers], tokens.first).astype(np.int64)
+                own = model.classes[tokens.groups()][tokens.numbers]
+                for row in rows:
+                    seen += np.bincount(row * CLASSES + own, minlength=ROWS * CLASSES)
                 for k in range(0, len(own), _SLICE):
-                    part = rows[:, k : k + _SLICE]
-                    chance = model.class_chances(part).ravel()
-                    for row in part:
-                        sums[0] += np.bincount(row * CLASSES + own[k : k + _SLICE], minlength=ROWS * CLASSES)
-                        sums[1] += np.bincount((row[:, None] * CLASSES + lanes).ravel(), chance, ROWS * CLASSES)
+                    part = np.ascontiguousarray(rows[:, k : k + _SLICE])
+                    # class by class, so that the sums being added to stay in the processor's cache
+                    for sums, chance in zip(expected, model.class_chances(part).T):
+                        sums += np.bincount(part.ravel(), np.tile(chance, len(part)), ROWS)
+        sums = np.stack([seen, expected.T.ravel()])
         seen = sums.reshape(2, ROWS // _BLOCK, -1).astype(np.float32).transpose(1, 0, 2)
         for block, values in enumerate(seen):
             yield pa.RecordBatch.from_pydict({"block": [block], "some": [TaskContext.get().partitionId() % 64], "values": [values.tobytes()]})
@@ -225,41 +233,29 @@ _SCORED = "struct<n_tokens: bigint, known: bigint, log_counts: double, context:
 
 def _scored(text: Column, spark: SparkSession, model: LanguageModel) -> Column:
     """What a task can tell of a text's score, and the words whose counts it doesn't have."""
-    shared, tables = spark.sparkContext.broadcast(model), []
+    shared = spark.sparkContext.broadcast(model)
+    kinds = [("n_tokens", pa.int64()), ("known", pa.int64()), ("log_counts", pa.float64()), ("context", pa.float64()), ("rare", pa.list_(pa.binary()))]
 
     @F.arrow_udf(_SCORED)
     def score(texts: pa.Array) -> pa.Array:
-        model = shared.value
-        if not tables:
-            tables.append(Vocabulary(model.log_counts))
-        vocabulary, rows, held, size = tables[0], [], [], 0
-
-        def flush() -> None:
-            sizes = np.array([len(c) for c, _ in held])
-            first = np.cumsum(sizes) - sizes
-            code, group = map(np.concatenate, zip(*held))
-            feature, own = model.features(code, first).astype(np.int64), model.classes[group]
+        model, parts = shared.value, []
+        for tokens in tokens_of(texts):
+            numbers, first = tokens.numbers, tokens.first
+            feature = model.features(tokens.codes()[numbers], first).astype(np.int64)
+            own = model.classes[tokens.groups()][numbers]
             told = np.empty(len(own))
             for k in range(0, len(own), _SLICE):
-                chance, c = model.class_chances(feature[:, k : k + _SLICE]), own[k : k + _SLICE]
-                told[k : k + _SLICE] = np.log10(chance[np.arange(len(c)), c] + 1e-30) - model.log_norm[c]
-            for row, value in zip(rows[-len(held) :], np.add.reduceat(told, first).tolist()):
-                row["context"] = value
-
-        for text in as_bytes(texts):
-            words, numbers = vocabulary.tokens(text)
-            log = vocabulary.log[numbers]
-            rare = np.flatnonzero(np.isnan(log))
-            rows.append({"n_tokens": len(words), "known": len(words) - len(rare), "log_counts": float(np.nansum(log)), "rare": [words[i] for i in rare.tolist()]})
-            held.append((vocabulary.code[numbers], vocabulary.group[numbers]))
-            size += len(words)
-            if size > _SLICE:
-                flush()
-                held, size = [], 0
-        if held:
-            flush()
-        kind = [("n_tokens", pa.int64()), ("known", pa.int64()), ("log_counts", pa.float64()), ("context", pa.float64()), ("rare", pa.list_(pa.binary()))]
-        return pa.array(rows, pa.struct(kind))
+                margin, c = model.margins(feature[:, k : k + _SLICE]), own[k : k + _SLICE]
+                chance = np.exp(margin[c, np.arange(len(c))]) / np.exp(margin, out=margin).sum(0)
+                told[k : k + _SLICE] = np.log10(chance + 1e-30) - model.log_norm[c]
+            log = np.array([model.log_counts.get(w, np.nan) for w in tokens.words.to_pylist()])[numbers]
+            rare = np.isnan(log)
+            n_tokens, n_rare = np.diff(first, append=len(own)), np.add.reduceat(rare, first, dtype=np.int64)
+            words = tokens.words.take(pa.array(numbers[rare])).cast(pa.binary())
+            columns = [n_tokens, n_tokens - n_rare, np.add.reduceat(np.where(rare, 0, log), first), np.add.reduceat(told, first)]
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n_rare]), pa.int32()), words)
+            parts.append(pa.StructArray.from_arrays([*map(pa.array, columns), lists], fields=[pa.field(*k) for k in kinds]))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(kinds))
 
     return score(text)
 

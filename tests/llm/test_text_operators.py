@@ -47,6 +47,16 @@ def test_language_model_base_is_exact_and_the_model_beats_it(spark, documents, o
     assert sum(got[i].score for i in range(50)) > sum(got[i].base_score for i in range(50)) + 100
 
 
+def test_language_model_splits_many_texts_at_once(odd, monkeypatch):
+    texts = [*odd, None, "", " \t ", " A\x0bb\x1cC \u0085 \u00c4\xa0x a\n", "last  A"]
+    for size in (1 << 23, 8):  # all texts together, and some in parts of their own
+        monkeypatch.setattr(language_model, "_TEXT", size)
+        parts = list(language_model.tokens_of(pa.array(texts, pa.string())))
+        got = [[part.words[n].as_py() for n in numbers] for part in parts for numbers in np.split(part.numbers, part.first[1:])]
+        assert got == [[*(text or "").encode().lower().split(), b""] for text in texts]
+        assert all(len(part.words) == len(set(part.words.to_pylist())) for part in parts)
+
+
 def test_language_model_chances_add_up(spark, documents, prose):
     model, _ = language_model.fit_language_model(spark, documents([prose(50) for _ in range(20)]))
     chances = model.class_chances(np.arange(3 * 40).reshape(3, 40))
