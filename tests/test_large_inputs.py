@@ -123,6 +123,14 @@ def test_leaving_out_repeated_elements_changes_no_vintage_and_no_merge(spark):
         assert merged[0] == merged[1]
 
 
+def test_no_task_compares_all_documents_of_a_series_captured_very_often(spark):
+    rows = spark.createDataFrame([document(n, [("2024-01-01", str(n // 700)), ("2024-02-01", "5")]) for n in range(5000)], CAPTURE)
+    every, turning = observations.loadable_elements(rows), observations.turning_elements(rows, ORDER)
+    assert turning.agg(F.max("nth")).first()[0] < 1200
+    assert turning.count() < 100
+    assert sorted(analytics.revision_history(turning).collect()) == sorted(analytics.revision_history(every).collect())
+
+
 def test_change_counts_equal_a_replay_of_the_days(spark):
     docs = [d[:3] + (DAY + dt.timedelta(days=n),) + d[4:] for n, d in enumerate(drawn_documents(5)[:60])]
     rows = spark.createDataFrame(docs, CAPTURE)
