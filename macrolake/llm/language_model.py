@@ -30,8 +30,8 @@ FREQUENT, UNSEEN = 200_000, 0.1
 #: The token after the last word of a text, and before its first.
 END = b""
 _BLOCK = 1 << 10
-#: Bytes of text that are split at once, and tokens whose chances are.
-_TEXT, _SLICE = 1 << 23, 1 << 15
+#: Bytes of text that are split at once, which take some twenty times their size, and tokens whose chances are computed at once.
+_TEXT, _SLICE = 1 << 21, 1 << 15
 
 
 @dataclass(frozen=True)
@@ -124,16 +124,26 @@ def word_classes(together: np.ndarray, classes: int = CLASSES, rounds: int = 40)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`total`: training tokens; `distinct`: words among them; `log_norm`: logarithm of each class's smoothed size."""
+    """`total`: training tokens; `distinct`: words among them; `log_norm`: logarithm of each class's smoothed size.
+
+    `often` are the most frequent words and `log_counts` the logarithms of their counts. As arrays they take a task a tenth
+    of the memory of a dictionary.
+    """
 
     total: int
     distinct: int
-    log_counts: dict[bytes, float]
+    often: pa.Array
+    log_counts: np.ndarray
     classes: np.ndarray
     log_norm: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
 
+    def log_counts_of(self, words: pa.Array) -> np.ndarray:
+        """The logarithm of each word's count, not a number for words that aren't among the most frequent."""
+        found = pc.fill_null(pc.index_in(words, value_set=self.often), len(self.often)).to_numpy()
+        return np.append(self.log_counts, np.nan)[found]
+
     def features(self, code: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Rows of weights for each token of texts laid end to end; `first` marks where texts begin."""
         end = np.uint64(xxhash.xxh3_64_intdigest(END))
@@ -220,7 +230,7 @@ def fit_language_model(spark: SparkSession, docs: DataFrame, rounds: int = 3) ->
     logs = np.log10(often["n"].to_numpy() + UNSEEN)
     size = tokens + UNSEEN * (kinds + 1)  # one unseen word in each class
     model = LanguageModel(
-        int(tokens.sum()), int(kinds.sum()), dict(zip(often["word"].to_pylist(), logs.tolist())), classes, np.log10(size),
+        int(tokens.sum()), int(kinds.sum()), often["word"].combine_chunks().cast(pa.large_binary()), logs, classes, np.log10(size),
         np.log(size / size.sum()).astype(np.float32), np.zeros((ROWS, CLASSES), np.float32),
     )
     for k in range(rounds):
@@ -248,7 +258,7 @@ def _scored(text: Column, spark: SparkSession, model: LanguageModel) -> Column:
                 margin, c = model.margins(feature[:, k : k + _SLICE]), own[k : k + _SLICE]
                 chance = np.exp(margin[c, np.arange(len(c))]) / np.exp(margin, out=margin).sum(0)
                 told[k : k + _SLICE] = np.log10(chance + 1e-30) - model.log_norm[c]
-            log = np.array([model.log_counts.get(w, np.nan) for w in tokens.words.to_pylist()])[numbers]
+            log = model.log_counts_of(tokens.words)[numbers]
             rare = np.isnan(log)
             n_tokens, n_rare = np.diff(first, append=len(own)), np.add.reduceat(rare, first, dtype=np.int64)
             words = tokens.words.take(pa.array(numbers[rare])).cast(pa.binary())

@@ -57,6 +57,20 @@ def test_language_model_splits_many_texts_at_once(odd, monkeypatch):
         assert all(len(part.words) == len(set(part.words.to_pylist())) for part in parts)
 
 
+def test_language_model_holds_few_tokens_at_once(prose):
+    text = prose(2000)
+    texts = pa.array([text] * (9_000_000 // len(text)), pa.string())
+    parts = [len(part.numbers) for part in language_model.tokens_of(texts)]
+    assert sum(parts) == len(texts) * 2001
+    assert max(parts) < sum(parts) / 3  # they take many times the memory of the text
+
+
+def test_language_model_knows_the_counts_of_frequent_words(spark, documents):
+    model, _ = language_model.fit_language_model(spark, documents(["a b", "a"]))
+    got = model.log_counts_of(pa.array([b"a", b"c", b"", b"b"], pa.large_binary()))
+    assert np.allclose(got, np.log10([2.1, np.nan, 2.1, 1.1]), equal_nan=True)
+
+
 def test_language_model_chances_add_up(spark, documents, prose):
     model, _ = language_model.fit_language_model(spark, documents([prose(50) for _ in range(20)]))
     chances = model.class_chances(np.arange(3 * 40).reshape(3, 40))
