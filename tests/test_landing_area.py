@@ -56,6 +56,18 @@ def test_an_area_is_imported_without_loss(spark, captures):
     assert la.read_documents(spark, area).count() == 3
 
 
+def test_compressed_documents_are_read_like_others_and_take_less_room(spark, captures):
+    long = captures.withColumn("observations", F.array_repeat(F.struct(F.lit("2024-01-01").alias("date"), F.lit("1.5").alias("value")), 200))
+    areas, size = (fresh(), fresh()), {}
+    for area, compressed in zip(areas, (False, True)):
+        la.write_documents(long, area, compressed)
+        size[compressed] = sum(os.path.getsize(os.path.join(top, name)) for top, _, names in os.walk(area) for name in names)
+    assert size[True] < size[False] / 5
+    plain, small = (la.import_landing_area(spark, area, f"{fresh()}/imported") for area in areas)
+    assert small.count() == 3 and same_rows(plain, small)
+    assert [r.file_key for r in la.read_documents(spark, areas[1], "2024-03-02").collect()] == [key("C", "2024/03/02")]
+
+
 @pytest.mark.parametrize("text", ['{"series_id": "A"', " ", "[]", "null", '{"series_id": "A"} {}', '{"record_count": "many"}', "{'series_id': 'A'}"])
 def test_an_unreadable_document_leaves_the_table_as_it_was(spark, captures, text):
     area, table = fresh(), f"{fresh()}/imported"
