@@ -9,6 +9,7 @@ from decimal import Decimal
 from itertools import groupby
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from macrolake.operators import analytics, captures, merge, observations
 from macrolake.plans import loading
@@ -123,6 +124,18 @@ def test_leaving_out_repeated_elements_changes_no_vintage_and_no_merge(spark):
         assert merged[0] == merged[1]
 
 
+def test_documents_are_compared_as_one_text_each(spark):
+    # made-up lists with control characters, empty and null elements, none, and no list at all
+    odd = [("2024-01-01", "1\x01"), ("2024\x0101-01", "2"), ("", ""), (None, None), ("2024-02-01", " 3 ")]
+    docs = [document(n, elements) for n, elements in enumerate([odd, [], [], [("2024-03-01", "3"), ("2024-04-01", "")]])]
+    docs[2] = (*docs[2][:6], None, *docs[2][7:])
+    rows = spark.createDataFrame(docs, CAPTURE)
+    assert not any(isinstance(f.dataType, T.ArrayType) for f in observations.with_listed(rows).schema)
+    found = observations.turning_elements(rows, ORDER).select("captured_ts", "position", "value").orderBy("captured_ts").collect()
+    every = observations.loadable_elements(rows).select("captured_ts", "position", "value").orderBy("captured_ts").collect()
+    assert len(found) == 2 and found == every
+
+
 def test_no_task_compares_all_documents_of_a_series_captured_very_often(spark):
     rows = spark.createDataFrame([document(n, [("2024-01-01", str(n // 700)), ("2024-02-01", "5")]) for n in range(5000)], CAPTURE)
     every, turning = observations.loadable_elements(rows), observations.turning_elements(rows, ORDER)
